@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,8 +39,20 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -55,4 +67,5 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(data_dir, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"first difference: {a} != {b}"
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), \
+            f"first difference: {a} != {b}"
