@@ -4,9 +4,9 @@ Their decisions depend on earlier decisions (a timer is only set while none is
 pending; a period starts at the first request after the last one expired), so
 no window frame expresses them. Each key's rows are cut at points where the
 state is known to be empty regardless of history, and each piece is folded
-independently by a small step function over a sorted pandas batch. The cut
-points come from a prefix scan, so pieces spread over tasks even for a key
-with a large share of the rows.
+independently by a small step function in one Python pass per partition over
+rows sorted by (key, piece, order). The cut points come from a prefix scan, so
+pieces spread over tasks even for a key with a large share of the rows.
 """
 
 from __future__ import annotations
@@ -33,35 +33,70 @@ def cut_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], start
     return scanned.withColumn(name, F.col(name)[list(order)[-1]])
 
 
-def rising_alert_fold(pdf: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    """One piece of a sensor's readings, sorted, starting with no timer.
+def _fold_partitions(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], step,
+                     schema: str) -> DataFrame:
+    """Run ``step`` over each piece in order, one Python pass per partition.
 
-    Columns in: sensor_id, clock_us, temperature, previous (temperature of the
-    reading before the piece, NaN when there is none). Rows out: sensor_id,
-    alert_us for every timer that fires.
+    Rows are hash-partitioned by (keys, segment) and sorted inside each
+    partition, so a piece arrives contiguous and in order; ``step`` receives a
+    sorted pandas batch plus the state carried over from the previous batch.
     """
-    pdf = pdf.sort_values("seq")
-    clocks = pdf["clock_us"].to_numpy(np.int64)
-    temps = pdf["temperature"].to_numpy(np.float64)
-    last = pdf["previous"].iloc[0]
-    have_last = not pd.isna(last)
-    timer = None
-    fired = []
-    for c, t in zip(clocks, temps):
-        if timer is not None and timer <= c:
-            fired.append(timer)
-            timer = None
-        if not have_last:
-            timer = c + gap_us
-        elif t > last and timer is None:
-            timer = c + gap_us
-        elif t < last and timer is not None:
-            timer = None
-        last, have_last = t, True
-    if timer is not None:
-        fired.append(timer)
-    return pd.DataFrame({"sensor_id": [pdf["sensor_id"].iloc[0]] * len(fired),
-                         "alert_us": np.array(fired, dtype=np.int64)})
+    cols = [*keys, "segment"]
+    ordered = pieces.repartition(*cols).sortWithinPartitions(*cols, *order)
+
+    def run(batches):
+        state = None
+        for pdf in batches:
+            out, state = step(pdf, state)
+            yield out
+        out, _ = step(None, state)
+        yield out
+
+    return ordered.mapInPandas(run, schema)
+
+
+def rising_alert_step(gap_us: int):
+    """Step over sorted readings: columns sensor_id, segment, clock_us,
+    temperature, previous. State: (piece, last, timer). Emits fired timers."""
+
+    def step(pdf, state):
+        ids, fired = [], []
+        piece, last, timer = state if state is not None else (None, None, None)
+        if pdf is None:
+            if piece is not None and timer is not None:
+                ids.append(piece[0])
+                fired.append(timer)
+            return pd.DataFrame({"sensor_id": pd.Series(ids, dtype=object),
+                                 "alert_us": pd.Series(fired, dtype="int64")}), None
+        sid = pdf["sensor_id"].to_numpy(dtype=object)
+        seg = pdf["segment"].to_numpy(np.int64)
+        clocks = pdf["clock_us"].to_numpy(np.int64)
+        temps = pdf["temperature"].to_numpy(np.float64)
+        prevs = pdf["previous"].to_numpy(np.float64)
+        for i in range(len(pdf)):
+            k = (sid[i], seg[i])
+            if k != piece:
+                if piece is not None and timer is not None:
+                    ids.append(piece[0])
+                    fired.append(timer)
+                piece, timer = k, None
+                last = None if np.isnan(prevs[i]) else prevs[i]
+            c, t = clocks[i], temps[i]
+            if timer is not None and timer <= c:
+                ids.append(sid[i])
+                fired.append(timer)
+                timer = None
+            if last is None:
+                timer = c + gap_us
+            elif t > last and timer is None:
+                timer = c + gap_us
+            elif t < last and timer is not None:
+                timer = None
+            last = t
+        return pd.DataFrame({"sensor_id": pd.Series(ids, dtype=object),
+                             "alert_us": pd.Series(fired, dtype="int64")}), (piece, last, timer)
+
+    return step
 
 
 def rising_alerts(readings: DataFrame, key: str, order: str, clock: str, value: str,
@@ -88,28 +123,40 @@ def rising_alerts(readings: DataFrame, key: str, order: str, clock: str, value:
     starts = (F.col("previous").isNull() | F.coalesce(F.col("prev_fall"), F.lit(False))
               | (F.col("clock_us") - F.col("prev_clock") >= gap_us))
     pieces = cut_segments(with_fall, ["sensor_id"], ["seq"], starts)
-    out = pieces.select("sensor_id", "segment", "seq", "clock_us", "temperature", "previous") \
-        .groupBy("sensor_id", "segment") \
-        .applyInPandas(lambda p: rising_alert_fold(p, gap_us),
-                       schema="sensor_id string, alert_us long")
+    cols = pieces.select("sensor_id", "segment", "seq", "clock_us", "temperature", "previous")
+    out = _fold_partitions(cols, ["sensor_id"], ["seq"], rising_alert_step(gap_us),
+                           "sensor_id string, alert_us long")
     return out.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"))
 
 
-def quota_fold(pdf: pd.DataFrame, period_us: int, limit: int) -> pd.DataFrame:
-    """One piece of a phone's requests, sorted, starting with no open period."""
-    pdf = pdf.sort_values(["ts_us", "event_id"])
-    start = None
-    count = 0
-    allowed = []
-    for t in pdf["ts_us"].to_numpy(np.int64):
-        if start is None or t >= start + period_us:
-            start, count = t, 1
-            allowed.append(True)
-        else:
-            count += 1
-            allowed.append(count <= limit)
-    return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(np.int64),
-                         "allowed": np.array(allowed, dtype=bool)})
+def quota_step(period_us: int, limit: int):
+    """Step over sorted requests: columns __key, segment, ts_us, event_id.
+    State: (piece, period start, count). Emits (event_id, allowed)."""
+
+    def step(pdf, state):
+        if pdf is None:
+            return pd.DataFrame({"event_id": pd.Series([], dtype="int64"),
+                                 "allowed": pd.Series([], dtype=bool)}), None
+        piece, start, count = state if state is not None else (None, None, 0)
+        keys = pdf["__key"].to_numpy(dtype=object)
+        seg = pdf["segment"].to_numpy(np.int64)
+        ts = pdf["ts_us"].to_numpy(np.int64)
+        allowed = np.zeros(len(pdf), dtype=bool)
+        for i in range(len(pdf)):
+            k = (keys[i], seg[i])
+            if k != piece:
+                piece, start, count = k, None, 0
+            t = ts[i]
+            if start is None or t >= start + period_us:
+                start, count = t, 1
+                allowed[i] = True
+            else:
+                count += 1
+                allowed[i] = count <= limit
+        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(np.int64),
+                             "allowed": allowed}), (piece, start, count)
+
+    return step
 
 
 def quota_per_key(requests: DataFrame, key: str, ts: str, tiebreak: str, limit: int = 3,
@@ -125,9 +172,8 @@ def quota_per_key(requests: DataFrame, key: str, ts: str, tiebreak: str, limit:
     starts = F.col("prev_us").isNull() | (F.col("ts_us") - F.col("prev_us") >= period_us)
     pieces = cut_segments(with_prev, ["__key"], ["ts_us", "event_id"], starts,
                           block_of=F.floor(F.col("ts_us") / F.lit(period_us)))
-    decided = pieces.select("__key", "segment", "ts_us", "event_id") \
-        .groupBy("__key", "segment") \
-        .applyInPandas(lambda p: quota_fold(p, period_us, limit),
-                       schema="event_id long, allowed boolean")
+    decided = _fold_partitions(pieces.select("__key", "segment", "ts_us", "event_id"), ["__key"],
+                               ["ts_us", "event_id"], quota_step(period_us, limit),
+                               "event_id long, allowed boolean")
     return requests.join(decided, requests[tiebreak] == decided["event_id"], "inner") \
         .drop(decided["event_id"])
