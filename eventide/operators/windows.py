@@ -19,16 +19,26 @@ def sliding_range_counts(df: DataFrame, key: str, first_end: Column, last_end: C
     """Count rows per (window end, key) when each row counts in a contiguous
     range of window ends ``[first_end, last_end]`` (in slide units).
 
-    Rows are first aggregated per (key, first_end, last_end), which is where
-    all the volume collapses, and only those aggregates are expanded.
+    1. Rows are aggregated per (key, first_end, last_end); partial aggregation
+       runs before the shuffle, so a hot key collapses on the map side and
+       what remains per key is bounded by the number of panes, not rows.
+    2. The small aggregate is hash-partitioned by key into the configured
+       number of shuffle partitions, so expanding it into windows and summing
+       per (window, key) happens inside each partition: the expanded rows,
+       size/slide times more numerous, are never shuffled.
     """
     w = weight if weight is not None else F.lit(1)
     pre = (df.select(F.col(key), first_end.cast("long").alias("__k0"),
                      last_end.cast("long").alias("__k1"), w.cast("long").alias("__w"))
              .where(F.col("__k0") <= F.col("__k1"))
              .groupBy(key, "__k0", "__k1").agg(F.sum("__w").alias("__c")))
-    return (pre.select(key, F.explode(F.sequence("__k0", "__k1")).alias(end_col), "__c")
-               .groupBy(end_col, key).agg(F.sum("__c").alias(count_col)))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # the small pre-aggregate into very few partitions and run the whole
+    # expansion in one task.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = pre.repartition(parts, key)
+    return (local.select(key, F.explode(F.sequence("__k0", "__k1")).alias(end_col), "__c")
+                 .groupBy(end_col, key).agg(F.sum("__c").alias(count_col)))
 
 
 def lowest_by(df: DataFrame, group: Sequence[Column | str], value: str, tiebreak: str,
