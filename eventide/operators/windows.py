@@ -7,8 +7,6 @@ aggregates, so the copy factor applies to far fewer rows than the input.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +39,6 @@ def sliding_range_counts(df: DataFrame, key: str, first_end: Column, last_end: C
                  .groupBy(end_col, key).agg(F.sum("__c").alias(count_col)))
 
 
-def lowest_by(df: DataFrame, group: Sequence[Column | str], value: str, tiebreak: str,
-              carry: Sequence[str], prefix: str = "") -> DataFrame:
-    """Per group, the row with the lowest ``value``; the smallest ``tiebreak`` wins ties."""
-    pick = F.min_by(F.struct(*[F.col(c) for c in carry]),
-                    F.struct(F.col(value), F.col(tiebreak)))
-    out = df.groupBy(*group).agg(pick.alias("__pick"))
-    names = [g if isinstance(g, str) else None for g in group]
-    return out.select(*[c for c in out.columns if c != "__pick"],
-                      *[F.col("__pick")[c].alias(prefix + c) for c in carry]) if all(names) else out
-
-
 def tumbling_start(ts: Column, width_us: int) -> Column:
     """Start of the epoch-aligned tumbling window of ``width_us`` microseconds."""
     us = F.unix_micros(ts)

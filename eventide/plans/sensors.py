@@ -464,28 +464,32 @@ def partition_by_sensor_suffix(spark: SparkSession, data_dir: str, n: int = 4) -
 
 
 def map_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-task setup and teardown around a map: each reading with the index of
-    the task that handled it, and how many rows that task had handled so far."""
+    """Each reading with the index of the task that handled it and how many
+    readings that task had handled so far (per-task setup and teardown)."""
+    r = readings(spark, data_dir).select("seq", "sensor_id")
+    return map_partitions_with_context(r, "task_index int, seq long, sensor_id string, handled long")
+
+
+def map_partitions_with_context(df: DataFrame, schema: str) -> DataFrame:
+    """A map with per-task setup and teardown: the task opens its context
+    (here its index and a counter) before the first batch and closes it after
+    the last, also when the task fails."""
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
-        task = ctx.partitionId() if ctx is not None else -1
-        handled = 0
+        context = {"task": ctx.partitionId() if ctx is not None else -1, "handled": 0}
         try:
             for pdf in batches:
                 n = len(pdf)
-                yield pd.DataFrame({
-                    "task_index": [task] * n,
-                    "seq": pdf["seq"].to_numpy(),
-                    "sensor_id": pdf["sensor_id"].to_numpy(),
-                    "handled": list(range(handled + 1, handled + n + 1)),
-                })
-                handled += n
+                start = context["handled"]
+                context["handled"] += n
+                yield pdf.assign(task_index=context["task"],
+                                 handled=range(start + 1, start + n + 1))[
+                    ["task_index", "seq", "sensor_id", "handled"]]
         finally:
-            pass
+            context.clear()
 
-    r = readings(spark, data_dir).select("seq", "sensor_id")
-    return r.mapInPandas(per_task, "task_index int, seq long, sensor_id string, handled long")
+    return df.mapInPandas(per_task, schema)
 
 
 # --------------------------------------------------------------------------- reference SQL
