@@ -28,3 +28,8 @@ def source_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket (``value``); for development streams only, since
     the socket source keeps no offsets and cannot replay after a failure."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def source_collection(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table from in-memory rows with a declared schema."""
+    return spark.createDataFrame(rows, schema)
