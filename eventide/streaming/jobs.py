@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import logs as L
-from eventide.operators.ingest import parse_behavior_lines
+from eventide.operators.ingest import parse_access_log, parse_behavior_lines
 from eventide.operators.ranking import top_n
-from eventide.sinks.snapshots import upsert_batch
+from eventide.plans.clickstream import is_page_request
+from eventide.sinks.snapshots import latest_version, publish_snapshot, upsert_batch, version_path
 
 
 def write_batch_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -163,3 +164,56 @@ def app_log_route_stream(logs: DataFrame, out_path: str, rejects_path: str, chec
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+# --------------------------------------------------------------------------- page ranking
+
+def hot_pages_stream(lines: DataFrame, counts_root: str, rankings_path: str, checkpoint: str,
+                     n: int = 3, delay_s: int = 1, lateness_s: int = 60,
+                     trigger: dict | None = None):
+    """Top-n URLs per 10-minute window sliding by 5 s, re-emitted whenever a
+    late request revises a window.
+
+    Counts run in update mode with a watermark of delay + lateness, so a
+    window keeps accepting requests for ``lateness_s`` after it first closed
+    and its state is dropped afterwards. Each micro-batch upserts the changed
+    (window, url) counts into a published count table, re-ranks only the
+    windows it touched and appends those rankings tagged with the batch id,
+    which is the emission order. Windows older than the watermark horizon are
+    pruned from the count table.
+    """
+    parsed = parse_access_log(lines).where(F.col("reason").isNull())
+    req = (parsed.where(is_page_request(F.col("method"), F.col("url")))
+                 .withWatermark("ts", f"{delay_s + lateness_s} seconds"))
+    counts = (req.groupBy(F.window("ts", "10 minutes", "5 seconds").alias("w"), "url")
+                 .agg(F.count(F.lit(1)).alias("request_count")))
+    horizon_ms = (600 + delay_s + lateness_s) * 1000
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), "url",
+                               "request_count", F.lit(batch_id).alias("batch_id"))
+        prev = latest_version(spark, counts_root, before=batch_id)
+        table = changed if prev is None else \
+            spark.read.parquet(prev[1]).unionByName(changed)
+        merged = table.groupBy("window_end_ms", "url").agg(
+            F.max_by("request_count", "batch_id").alias("request_count"),
+            F.max("batch_id").alias("batch_id"))
+        newest = merged.agg(F.max("window_end_ms")).first()[0]
+        if newest is not None:
+            merged = merged.where(F.col("window_end_ms") >= newest - horizon_ms)
+        publish_snapshot(merged, counts_root, batch_id)
+        current = spark.read.parquet(version_path(counts_root, batch_id))
+        touched = changed.select("window_end_ms").distinct()
+        ranked = top_n(current.join(touched, "window_end_ms", "left_semi"), ["window_end_ms"],
+                       [F.col("request_count").desc(), F.col("url")], n)
+        write_batch_idempotent(ranked.select(F.lit(batch_id).alias("emitted_in_batch"),
+                                             "window_end_ms", F.col("rank").cast("int"),
+                                             "url", "request_count"), batch_id, rankings_path)
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(revise)
+                    .option("checkpointLocation", checkpoint))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+

@@ -82,3 +82,30 @@ def test_hot_items_stream_ranks_closed_windows(spark, scratch):
     q2.awaitTermination()
     got = spark.read.parquet(out).where(F.col("window_end_ms") == 300_000).orderBy("rank").collect()
     assert [(r["item_id"], r["view_count"]) for r in got] == [(7, 2), (8, 1)]
+
+
+def test_hot_pages_stream_revises_rankings(spark, scratch):
+    # Made-up access-log lines: two batches; the second has a late request
+    # for /b that revises the windows it falls in.
+    first = ["1.1.1.1 - - 01/01/2024:00:00:01 +0000 GET /a",
+             "1.1.1.1 - - 01/01/2024:00:00:02 +0000 GET /a",
+             "1.1.1.1 - - 01/01/2024:00:00:03 +0000 GET /b",
+             "1.1.1.1 - - 01/01/2024:00:10:30 +0000 GET /c"]
+    second = ["1.1.1.1 - - 01/01/2024:00:00:04 +0000 GET /b",
+              "1.1.1.1 - - 01/01/2024:00:00:04 +0000 GET /b"]
+    src, counts, out, ck = (os.path.join(scratch, x) for x in ("src", "counts", "out", "ck"))
+    for i, batch in enumerate([first, second]):
+        spark.createDataFrame([(x,) for x in batch], "line string").coalesce(1) \
+            .write.text(os.path.join(src, f"part={i}"))
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
+        .text(src).select(F.lit(0).cast("long").alias("line_no"), F.col("value").alias("line"))
+    q = jobs.hot_pages_stream(lines, counts, out, ck, trigger={"availableNow": True})
+    q.awaitTermination()
+    rows = spark.read.parquet(out)
+    end = 1704067200000 + 600000  # the window [00:00:00, 00:10:00)
+    emitted = rows.where(F.col("window_end_ms") == end).orderBy("emitted_in_batch", "rank").collect()
+    by_batch = {}
+    for r in emitted:
+        by_batch.setdefault(r["emitted_in_batch"], []).append((r["url"], r["request_count"]))
+    assert list(by_batch.values())[0] == [("/a", 2), ("/b", 1)]
+    assert list(by_batch.values())[-1] == [("/b", 3), ("/a", 2)]
