@@ -6,12 +6,13 @@ ordering. A window partitioned only by the key puts every row of a hot key into
 one task, and an unkeyed window puts the whole table into one task. Instead the
 scan runs in two levels:
 
-1. rows are cut into *blocks* of consecutive order values (``order // width``);
-   each block is aggregated to one summary row per key;
-2. a window over the small block table gives every block the aggregate of all
-   earlier blocks of its key (its carry-in);
-3. a window partitioned by (key, block) computes the in-block running value,
-   which is combined with the carry-in.
+1. rows are cut into *blocks* of consecutive order values (``order // width``)
+   and a window partitioned by (key, block) computes the in-block running value;
+2. the same partitions are aggregated to one summary row per (key, block),
+   without another shuffle;
+3. a window over the small block table gives every block the aggregate of all
+   earlier blocks of its key (its carry-in), which is joined back on
+   (key, block) and combined with the in-block value.
 
 Blocks bound the rows per window partition by ``width`` order values, whatever
 the key distribution. The block table has one row per (key, block), far fewer
@@ -71,7 +72,33 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
     bexpr = block_of if block_of is not None else F.floor(F.col(order[0]) / F.lit(block_width))
     rows = df.withColumn(blk, bexpr.cast("long"))
 
-    # Level 1: one summary row per (key, block).
+    # Level 1: running value inside each (key, block) partition.
+    wi = Window.partitionBy(*keys, blk).orderBy(*ordered)
+    upto = wi.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    excl = wi.rowsBetween(Window.unboundedPreceding, -1)
+    inner = []
+    for s in scans:
+        c = F.col(s.col) if s.col else None
+        if s.kind == "max":
+            inner.append(F.max(c).over(upto).alias(f"__i_{s.name}"))
+        elif s.kind == "max_before":
+            inner.append(F.max(c).over(excl).alias(f"__i_{s.name}"))
+        elif s.kind == "min":
+            inner.append(F.min(c).over(upto).alias(f"__i_{s.name}"))
+        elif s.kind == "sum":
+            inner.append(F.sum(c).over(upto).alias(f"__i_{s.name}"))
+        elif s.kind == "count":
+            inner.append(F.row_number().over(wi).cast("long").alias(f"__i_{s.name}"))
+        elif s.kind == "first":
+            inner.append(F.first(c).over(upto).alias(f"__i_{s.name}"))
+        elif s.kind == "prev":
+            inner.append(F.when(F.row_number().over(wi) > 1, F.lag(c, 1).over(wi))
+                         .alias(f"__i_{s.name}"))
+            inner.append((F.row_number().over(wi) == 1).alias(f"__f_{s.name}"))
+        elif s.kind == "last_before":
+            inner.append(F.last(c, ignorenulls=True).over(excl).alias(f"__i_{s.name}"))
+    with_inner = rows.select("*", *inner)
+    # Level 2: one summary row per (key, block).
     summ = []
     for s in scans:
         c = F.col(s.col) if s.col else None
@@ -89,9 +116,11 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             summ.append(F.max_by(c, order_struct).alias(f"__b_{s.name}"))
         elif s.kind == "last_before":
             summ.append(F.max_by(c, F.when(c.isNotNull(), order_struct)).alias(f"__b_{s.name}"))
-    blocks = rows.groupBy(*keys, blk).agg(*summ)
+    # Aggregated from the in-block window's output, which is already
+    # partitioned by (key, block): no second shuffle of the input.
+    blocks = with_inner.groupBy(*keys, blk).agg(*summ)
 
-    # Level 2: carry-in from all earlier blocks of the key.
+    # Level 3: carry-in from all earlier blocks of the key, combined below.
     wb = Window.partitionBy(*keys).orderBy(blk) if keys else Window.orderBy(blk)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     carry = []
@@ -111,32 +140,6 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             carry.append(F.last(b, ignorenulls=True).over(before).alias(f"__c_{s.name}"))
     carried = blocks.select(*keys, blk, *carry)
 
-    # Level 3: running value inside the block, combined with the carry-in.
-    wi = Window.partitionBy(*keys, blk).orderBy(*ordered)
-    upto = wi.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    excl = wi.rowsBetween(Window.unboundedPreceding, -1)
-    inner = []
-    for s in scans:
-        c = F.col(s.col) if s.col else None
-        if s.kind == "max":
-            inner.append(F.max(c).over(upto).alias(f"__i_{s.name}"))
-        elif s.kind == "max_before":
-            inner.append(F.max(c).over(excl).alias(f"__i_{s.name}"))
-        elif s.kind == "min":
-            inner.append(F.min(c).over(upto).alias(f"__i_{s.name}"))
-        elif s.kind == "sum":
-            inner.append(F.sum(c).over(upto).alias(f"__i_{s.name}"))
-        elif s.kind == "count":
-            inner.append(F.row_number().over(wi).cast("long").alias(f"__i_{s.name}"))
-        elif s.kind == "first":
-            inner.append(F.first(c).over(upto).alias(f"__i_{s.name}"))
-        elif s.kind == "prev":
-            inner.append(F.when(F.row_number().over(wi) > 1, F.lag(c, 1).over(wi))
-                         .alias(f"__i_{s.name}"))
-            inner.append((F.row_number().over(wi) == 1).alias(f"__f_{s.name}"))
-        elif s.kind == "last_before":
-            inner.append(F.last(c, ignorenulls=True).over(excl).alias(f"__i_{s.name}"))
-    with_inner = rows.select("*", *inner)
     joined = with_inner.join(carried, on=[*keys, blk], how="left")
 
     out = []
