@@ -105,7 +105,7 @@ def page_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.page_view_stats(L.page_objects(page_logs(spark, data_dir)))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # Independent DuckDB statements of the results above (DuckDB's JSON functions).
 
 _TRIM = r"regexp_replace({x}, '^[\x{{00}}-\x{{20}}]+|[\x{{00}}-\x{{20}}]+$', '', 'g')"

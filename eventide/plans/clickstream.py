@@ -191,7 +191,7 @@ def hot_pages_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("line_no", "ip", "user_id", "event_ms", "url"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # Independent statements of the results above, in DuckDB SQL over tables
 # registered under their names; the tests compare the jobs with them.
 

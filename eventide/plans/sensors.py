@@ -492,7 +492,7 @@ def map_partitions_with_context(df: DataFrame, schema: str) -> DataFrame:
     return df.mapInPandas(per_task, schema)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # Independent DuckDB statements of the results above, over the tables
 # registered under their names; the tests compare the jobs with them.
 

@@ -96,7 +96,7 @@ def students_first_ten(spark: SparkSession, data_dir: str, view: str = "students
     return spark.table(view).orderBy("user_id").limit(10)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 _EDITS = "(SELECT DISTINCT * FROM student_edits)"
 _COLS = ", ".join(STUDENT_COLUMNS)

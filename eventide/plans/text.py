@@ -54,7 +54,7 @@ def text_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines(spark, data_dir).select("line_no", F.col("line").alias("value"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 # Java-style split on one character: trailing separators removed first, an empty
 # line is one empty token, a line of separators gives none.

@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, json_cols, folder):
+def test_matches_sql_statement(spark, job, sql, json_cols, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     if not json_cols:
         assert_same(job(spark, d), d, sql)

@@ -14,7 +14,7 @@ from tests.oracle import assert_same, duck_rows, spark_rows
     (c.hot_pages_ranking, c.HOT_PAGES_RANKING_SQL),
     (c.hot_pages_late_requests, c.HOT_PAGES_LATE_REQUESTS_SQL),
 ])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 

@@ -38,19 +38,19 @@ def test_snapshot_publish_is_atomic_and_replayable(spark):
     assert got == [(1, "c", 2), (2, "b", 1)]
 
 
-class _Store:
-    """A stand-in for a key-value client that appends to a local file."""
+def test_latest_by_key_store(spark, sf001, tmp_path):
+    path = str(tmp_path / "store.tsv")
 
-    def __init__(self, path):
-        self.path = path
+    class _Store:
+        """A stand-in for a key-value client that appends to a local file."""
 
-    def put(self, key, value):
-        with open(self.path, "a") as f:
-            f.write(f"{key}\t{value}\n")
+        def __init__(self, path):
+            self.path = path
 
+        def put(self, key, value):
+            with open(self.path, "a") as f:
+                f.write(f"{key}\t{value}\n")
 
-def test_latest_by_key_store(spark, sf001, tmp_path):
-    path = str(tmp_path / "store.tsv")
     latest = latest_by_key(s.valid_readings(spark, sf001), "sensor_id",
                            F.col("temperature").cast("string"), "seq")
     write_partitions(latest, "sensor_id", lambda: _Store(path), lambda c, k, v: c.put(k, v))

@@ -43,12 +43,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_sql_statement(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES[:6] + CASES[15:24], ids=[c[0].__name__ for c in CASES[:6] + CASES[15:24]])
-def test_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_matches_sql_statement_on_odd_rows(spark, job, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), odd, sql)
