@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_bpe, records, simhash
+from eventide.llm import byte_bpe, decontaminate, fertility, language_id, licenses, records, simhash
 from eventide.llm.durable import new_folder
 from eventide.sources.tables import read_table
 
 #: A byte-level vocabulary for many languages.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: A vocabulary with byte fallback, whose view of a text the quality rules use.
+PIECE_MODEL = "piece_bpe_32k.model"
 #: The tokenizer whose ids training files hold, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -38,3 +40,35 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     found = records.read_records(records.read_index(spark, folder), folder)
     return found.select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                         F.crc32("ids").alias("ids_crc32"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document, with the labels as comma-joined text."""
+    found = licenses.license_notices(read_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in benchmark passages, and a digest of the items they are from."""
+    found = decontaminate.benchmark_overlap(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.expr("aggregate(hits, 0L, (n, hit) -> n + hit.end - hit.start)")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def tokenizer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, tokenizer measures and the verdict of the quality rules for every document."""
+    return fertility.quality_rules(read_table(spark, data_dir, "documents"), PIECE_MODEL)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from learning, by its id alone: a quarter of all are."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.learn_dictionaries(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
