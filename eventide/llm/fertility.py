@@ -30,8 +30,10 @@ REPEAT_WINDOW = 8
 #: A text fails outright below so many words, or above this share of repeated ones in percent.
 LEAST_WORDS, MOST_REPEATED = 20, 30
 #: Half-width of a band in robust standard deviations, and the least half-width of each measure.
-WIDTH = 6.0
-LEAST_WIDTH = {"chars_per_token": 0.5, "byte_share": 0.05, "token_entropy": 0.15}
+WIDTH = 3.0
+LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.15}
+#: Short texts vary more: a band is twice as wide at a third of so many words.
+SHORT_TEXT = 200
 #: Words whose tokens a worker remembers.
 MOST_KEPT = 1_200_000
 
@@ -134,16 +136,18 @@ def measure_texts(docs: DataFrame, vocabulary: str, folder: str | None = None, i
 
 
 def bands(measures: DataFrame) -> DataFrame:
-    """The accepted range of each measure per group: the median of all its texts with at least
-    ``LEAST_WORDS`` words, give or take ``WIDTH`` robust standard deviations."""
+    """Middle and half-width of each measure's band per group.
+
+    The middle is the median of all the group's texts with at least ``LEAST_WORDS``
+    words, the half-width ``WIDTH`` robust standard deviations of them.
+    """
     long_enough = measures.where(F.col("n_words") >= LEAST_WORDS)
     middle = long_enough.groupBy("band").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST_WIDTH))
     spread = long_enough.join(F.broadcast(middle), "band").groupBy("band").agg(
         *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST_WIDTH),
         *(F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 10_000).alias(f"{m}_dev") for m in LEAST_WIDTH))
     half = {m: F.greatest(F.lit(least), WIDTH * 1.4826 * F.col(f"{m}_dev")) for m, least in LEAST_WIDTH.items()}
-    return spread.select("band", *(x for m, h in half.items() for x in (
-        (F.col(f"{m}_mid") - h).alias(f"{m}_low"), (F.col(f"{m}_mid") + h).alias(f"{m}_high"))))
+    return spread.select("band", *(F.col(f"{m}_mid") for m in half), *(h.alias(f"{m}_half") for m, h in half.items()))
 
 
 def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, id_col: str = "doc_id",
@@ -158,7 +162,8 @@ def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, i
     """
     measures = settled(measure_texts(docs, vocabulary, folder, id_col, text_col, lang_col))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    within = [F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")) for m in LEAST_WIDTH]
+    wider = F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
+    within = [F.abs(F.col(m) - F.col(f"{m}_mid")) <= wider * F.col(f"{m}_half") for m in LEAST_WIDTH]
     return measures.join(bands(measures), "band", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce(within[0] & within[1] & within[2], F.lit(False))).alias("kept"), "band", *LEAST_WIDTH)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_bpe, decontaminate, fertility, language_id, licenses, records, simhash
+from eventide.llm import byte_bpe, decontaminate, fertility, language_id, licenses, records, simhash, toxicity
 from eventide.llm.durable import new_folder
 from eventide.sources.tables import read_table
 
@@ -72,3 +72,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language_id.identify_languages(docs, language_id.learn_dictionaries(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learnt from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.toxic_severity(docs, toxicity.fit_severity(docs, read_table(spark, data_dir, "labels")))
