@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_bpe, decontaminate, fertility, language_id, licenses, records, simhash, toxicity
+from eventide.llm import byte_bpe, decontaminate, fertility, kd_shards, language_id, licenses, records, simhash, toxicity
 from eventide.llm.durable import new_folder
 from eventide.sources.tables import read_table
 
@@ -78,3 +78,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document, learnt from the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.toxic_severity(docs, toxicity.fit_severity(docs, read_table(spark, data_dir, "labels")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, similar lengths, sources and languages together."""
+    text = F.coalesce("text", F.lit(""))
+    items = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.log2(F.octet_length(text) + 1).alias("length"), F.crc32("source").alias("source"), F.crc32("lang").alias("language"))
+    found = kd_shards.kd_shards(items, ["length", "source", "language"], "size", shards=16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
