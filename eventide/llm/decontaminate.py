@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.durable import settled
+from eventide.llm.keeping import keep_texts
 from eventide.llm.words import plain_words
 
 #: Words per window; a shorter item is one window.
@@ -100,6 +101,17 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int)
         yield block
 
 
+def _indexes(docs: DataFrame, benchmark: DataFrame, window: int, text_col: str, item_id_col: str, item_text_col: str,
+             block_chars: int) -> Iterator[Broadcast]:
+    """One broadcast ``WindowIndex`` per block of the benchmark, none for a benchmark without words."""
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    for block in _blocks(benchmark, item_id_col, item_text_col, block_chars):
+        vocabulary = context.broadcast({word for _, words in block for word in words})
+        counts = {bytes(row.word): row.n for row in count_words(texts, vocabulary).toLocalIterator()}
+        yield context.broadcast(WindowIndex(block, counts, window))
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                       text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
                       block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -116,24 +128,32 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                         F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("hits"),
                         F.expr("cast(array() as array<string>)").alias("items"))
     schema = f"doc_id {id_type}, text string, n_words long, hits array<struct<start:int,end:int>>, items array<string>"
-    blocks = _blocks(benchmark, item_id_col, item_text_col, block_chars)
-    block, following = next(blocks, []), next(blocks, None)
-    while True:
-        vocabulary = docs.sparkSession.sparkContext.broadcast({word for _, words in block for word in words})
-        counts = {bytes(r.word): r.n for r in count_words(found, vocabulary).toLocalIterator()} if block else {}
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(block, counts, window))
-        found = _search(found, index, schema, last=following is None)
-        if following is None:
-            return found.drop("text")
-        found = settled(found)
-        block, following = following, next(blocks, None)
-
-
-def _search(docs: DataFrame, index: Broadcast, schema: str, last: bool) -> DataFrame:
+    indexes = _indexes(docs, benchmark, window, text_col, item_id_col, item_text_col, block_chars)
+    index, following = next(indexes, None), next(indexes, None)
+    while following is not None:
+        found = settled(_search(found, index, schema, last=False))
+        index, following = following, next(indexes, None)
+    return _search(found, index, schema, last=True).drop("text")
+
+
+def without_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, text_col: str = "text",
+                    item_id_col: str = "item_id", item_text_col: str = "text",
+                    block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows, with all their columns, in which ``benchmark_overlap`` would find nothing."""
+    for number, index in enumerate(_indexes(docs, benchmark, window, text_col, item_id_col, item_text_col, block_chars)):
+        docs = _clean(settled(docs) if number else docs, index, text_col)
+    return docs
+
+
+def _clean(docs: DataFrame, index: Broadcast, text_col: str) -> DataFrame:
+    return keep_texts(docs, lambda: lambda text: not index.value.find(plain_words((text or "").encode()))[0], text_col)
+
+
+def _search(docs: DataFrame, index: Broadcast | None, schema: str, last: bool) -> DataFrame:
     """Add one block's findings to ``hits`` and ``items``; the last block needs no texts behind it."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = index.value
+        windows = index.value if index else WindowIndex([], {}, WINDOW)
         for batch in batches:
             n_words, hits, items = [], [], []
             earlier = zip(batch["hits"].to_pylist(), batch["items"].to_pylist())

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.keeping import keep_texts
 from eventide.llm.words import plain_words
 
 #: Texts that go into one language's dictionary, and the characters taken of each.
@@ -81,6 +82,10 @@ class Compressors:
         return sizes[0][2], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 and sizes[1][0] else 1.0
 
 
+def _doubtful(lang: str, score: float, margin: float) -> bool:
+    return lang == UNDETERMINED or score < margin
+
+
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id",
                        text_col: str = "text", margin: float = MARGIN) -> DataFrame:
     """``doc_id, lang_pred, score, rejected``: one row per input row.
@@ -101,7 +106,18 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], id_col:
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "lang_pred": pa.array([lang for lang, _ in found], pa.string()),
                 "score": pa.array([score for _, score in found], pa.float64()),
-                "rejected": pa.array([lang == UNDETERMINED or score < margin for lang, score in found], pa.bool_())})
+                "rejected": pa.array([_doubtful(*one, margin) for one in found], pa.bool_())})
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(per_batch, f"doc_id {id_type}, lang_pred string, score double, rejected boolean")
+
+
+def with_clear_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
+                        margin: float = MARGIN) -> DataFrame:
+    """The rows, with all their columns, that ``identify_languages`` would not reject."""
+
+    def prepare() -> Callable[[str | None], bool]:
+        compressors = Compressors(dictionaries)
+        return lambda text: not _doubtful(*compressors.predict(text), margin)
+
+    return keep_texts(docs, prepare, text_col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_bpe, decontaminate, fertility, kd_shards, language_id, licenses, records, simhash, toxicity
+from eventide.llm import byte_bpe, decontaminate, fertility, kd_shards, language_id, licenses, records, simhash, toxicity, url_filter
 from eventide.llm.durable import new_folder
 from eventide.sources.tables import read_table
 
@@ -16,6 +16,14 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: The tokenizer whose ids training files hold, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Addresses that are decided by hand; they also teach the filter.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +97,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     found = kd_shards.kd_shards(items, ["length", "source", "language"], "size", shards=16)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the address of every page."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)

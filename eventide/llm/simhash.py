@@ -116,3 +116,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ids = distinct.join(members, distinct.fp == members.member, "left").select(
         "fp", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(ids, prints.fingerprint == ids.fp).select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
+    """The rows, with all their columns, of one document per group of near-duplicates: the one of smallest id.
+
+    Of rows that share that id one stays. Rows without an id cannot be told apart
+    by it, so they all stay.
+    """
+    found = settled(near_duplicates(docs, id_col, text_col, shingle).where("doc_id is not null"))
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    kept = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    repeated = settled(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count()
+                       .where("count > 1").select(id_col))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
+        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.keeping import keep_texts
 from eventide.llm.words import plain_words
 
 #: Labelled texts that the model is fitted on, and the most words it may use.
@@ -172,3 +173,8 @@ def toxic_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(per_batch, f"doc_id {id_type}, severity double, toxic_share double, rejected boolean")
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, that ``toxic_severity`` would not reject."""
+    return keep_texts(docs, lambda: lambda text: model.above(plain_words((text or "").encode()))[0] <= 0.5, text_col)
