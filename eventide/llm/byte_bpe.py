@@ -136,7 +136,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, folder: str | None = None, id
         encode = _encoder(vocabulary, folder, pattern)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [encode(text.as_py()) for text in part["text"]]
+                ids = encode(part["text"].to_pylist())
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     id_type = rows.schema["doc_id"].dataType.simpleString()

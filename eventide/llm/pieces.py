@@ -14,7 +14,7 @@ from collections.abc import Callable
 #: Longer pieces are rare and are not remembered.
 LONGEST_KEPT = 48
 #: Pieces remembered by each worker process, about 200 bytes apiece.
-MOST_KEPT = 1_200_000
+MOST_KEPT = 1_000_000
 
 _SPACE_RUN = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -32,12 +32,11 @@ class PieceEncoder:
         self.encode = encode
         self.after_space = _Known(encode)
 
-    def __call__(self, text: str | None) -> bytes:
-        """The packed encodings of all pieces; a null text counts as empty."""
-        if not text:
-            return b""
-        first, *rest = pieces(text)
-        return (self.encode(first) if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The packed encodings of each text; a null text counts as empty."""
+        cut = [pieces(text) if text else [""] for text in texts]
+        return [(self.encode(first) if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
+                for first, *rest in cut]
 
 
 class _Known(dict):
@@ -46,9 +45,13 @@ class _Known(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.marks: dict[str, bytes] = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
-        made = self.encode(" " + piece)
+        if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # a word and its mark are always split
+            made = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            made = self.encode(" " + piece)
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()

@@ -85,7 +85,7 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None
         encode = _encoder(vocabulary, folder)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [encode(text.as_py()) + end for text in part["text"]]
+                ids = [x + end for x in encode(part["text"].to_pylist())]
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
