@@ -9,7 +9,7 @@ rest are compared word for word.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,41 +24,37 @@ from eventide.llm.words import plain_words
 #: Words per window; a shorter item is one window.
 WINDOW = 10
 #: Characters of benchmark text indexed at once; longer benchmarks take one pass over the documents per block.
-BLOCK_CHARS = 5_000_000
+BLOCK_CHARS = 2_000_000
 
 
 class WindowIndex:
-    """Items of one block, reachable through the rarest word of each of their windows."""
+    """The distinct windows of a block of items, reachable through the rarest word of each.
+
+    Below a word they are grouped by its place in the window and the window's length,
+    so a word that many windows share costs a document one comparison per group.
+    """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], counts: dict[bytes, int], window: int):
-        self.items = items
-        self.window = window
-        self.places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, words) in enumerate(items):
+        self.groups: dict[bytes, dict[tuple[int, int], dict[tuple[bytes, ...], set[str]]]] = {}
+        for name, words in items:
             size = min(window, len(words))
-            rarity = [(counts.get(word, 0), word, place) for place, word in enumerate(words)]
-            for place in sorted({min(rarity[start:start + size])[2] for start in range(len(words) - size + 1)} if words else ()):
-                self.places[words[place]].append((number, place))
-        self.places = dict(self.places)
+            for start in range(len(words) - size + 1) if size else ():
+                content = tuple(words[start:start + size])
+                _, rarest, place = min((counts.get(word, 0), word, place) for place, word in enumerate(content))
+                group = self.groups.setdefault(rarest, {}).setdefault((place, size), {})
+                group.setdefault(content, set()).add(name)
 
     def find(self, words: list[bytes], known: list[tuple[int, int]] = ()) -> tuple[list[tuple[int, int]], set[str]]:
         """Merged ranges of words in an occurrence of a window, ``known`` ones included, and the ids of its items."""
-        places, found, ranges = self.places, set(), list(known)
-        for at in [i for i, word in enumerate(words) if word in places]:
-            for number, place in places[words[at]]:
-                name, item = self.items[number]
-                size = min(self.window, len(item))
-                left_most, right_most = min(at, place, size - 1), min(len(words) - at, len(item) - place, size)
-                if left_most + right_most < size:
+        groups, found, ranges = self.groups, set(), list(known)
+        for at in [i for i, word in enumerate(words) if word in groups]:
+            for (place, size), windows in groups[words[at]].items():
+                start = at - place
+                if start < 0 or start + size > len(words):
                     continue
-                left, right = 0, 1
-                while left < left_most and words[at - left - 1] == item[place - left - 1]:
-                    left += 1
-                while right < right_most and words[at + right] == item[place + right]:
-                    right += 1
-                if left + right >= size:
-                    ranges.append((at - left, at + right))
-                    found.add(name)
+                if names := windows.get(tuple(words[start:start + size])):
+                    ranges.append((start, start + size))
+                    found |= names
         return _merged(ranges), found
 
 

@@ -49,7 +49,7 @@ def _splits(rows: DataFrame, n_dimensions: int) -> DataFrame:
     cuts = settled(widest.join(coarse, "first").select(
         "first", "dimension", "due", F.col("cut.bin").alias("cut_bin"),
         (F.col("cut.reached") - F.col("cut.bytes")).alias("before")))
-    inside = rows.join(F.broadcast(cuts), "first").where(F.expr("bins[dimension] = cut_bin")) \
+    inside = rows.join(F.broadcast(cuts), "first").where(F.expr("get(bins, dimension) = cut_bin")) \
         .groupBy("first", "due", "before", "fine").agg(F.sum("weight").alias("bytes"))
     fine = _crossing(inside, "fine").join(cuts.select("first", "due"), "first")
     nearer = F.when(F.col("cut.reached") - F.col("due") <= F.col("due") - F.col("cut.reached") + F.col("cut.bytes"),
@@ -80,7 +80,7 @@ def kd_shards(items: DataFrame, dimensions: list[str], weight: str, id_col: str
     rows = settled(rows)
     for _ in range(math.ceil(math.log2(shards))):
         cut = rows.join(F.broadcast(_splits(rows, len(dimensions))), "first", "left")
-        at = F.expr("bins[dimension]")
+        at = F.expr("get(bins, dimension)")
         right = (at > F.col("cut_bin")) | ((at == F.col("cut_bin")) & (F.col("fine") > F.col("cut_fine")))
         half = F.floor(F.col("leaves") / 2).cast("int")
         rows = cut.select(
