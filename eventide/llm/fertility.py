@@ -35,7 +35,7 @@ LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.15
 #: Short texts vary more: a band is twice as wide at a third of so many words.
 SHORT_TEXT = 200
 #: Words whose tokens a worker remembers.
-MOST_KEPT = 1_200_000
+MOST_KEPT = 500_000
 
 
 class WordTokens(dict):

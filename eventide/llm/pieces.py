@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 #: Longer pieces are rare and are not remembered.
 LONGEST_KEPT = 48
-#: Pieces remembered by each worker process, about 200 bytes apiece.
-MOST_KEPT = 1_000_000
+#: Pieces remembered by each worker process unless told otherwise, about 250 bytes apiece.
+MOST_KEPT = 400_000
 
 _SPACE_RUN = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -26,11 +26,11 @@ def pieces(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes texts with ``encode``, a function from text to packed bytes."""
+    """Encodes texts with ``encode``, a function from text to packed bytes, and remembers up to ``most_kept`` pieces."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most_kept: int = MOST_KEPT):
         self.encode = encode
-        self.after_space = _Known(encode)
+        self.after_space = _Known(encode, most_kept)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The packed encodings of each text; a null text counts as empty."""
@@ -42,9 +42,10 @@ class PieceEncoder:
 class _Known(dict):
     """What pieces that follow a space gave; emptied when it is full."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most_kept: int):
         super().__init__()
         self.encode = encode
+        self.most_kept = most_kept
         self.marks: dict[str, bytes] = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
@@ -53,7 +54,7 @@ class _Known(dict):
         else:
             made = self.encode(" " + piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT:
+            if len(self) >= self.most_kept:
                 self.clear()
             self[piece] = made
         return made

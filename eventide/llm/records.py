@@ -35,6 +35,8 @@ from eventide.llm.crc32c import crc32c
 from eventide.llm.pieces import PieceEncoder
 
 MASK_ADDEND = 0xA282EAD8
+#: Pieces that a worker remembers; the tokenizer takes long over rare words.
+MOST_KEPT = 1_000_000
 #: Bytes around each sequence: length, its checksum, and the sequence's checksum.
 HEAD, TAIL = 12, 4
 
@@ -66,7 +68,7 @@ def unframe(records: list[bytes]) -> list[bytes]:
 def _encoder(file_name: str, folder: str | None) -> PieceEncoder:
     tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name))
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+    return PieceEncoder(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), MOST_KEPT)
 
 
 def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = None,
