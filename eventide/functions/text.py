@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters at or below U+0020 (spaces, tabs, control characters).
-_EDGE_BLANKS = r"^[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+$"
+_EDGE_BLANKS = r"\A[\x{0000}-\x{0020}]+|[\x{0000}-\x{0020}]+\z"
 
 # Options that make Spark's JSON reader follow RFC 8259 strictly.
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
@@ -35,7 +35,7 @@ def java_split(col: Column, sep: str) -> Column:
     token, and a string made only of separators gives no tokens.
     """
     esc = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{esc})+\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -54,9 +54,12 @@ def double_text(col: Column) -> Column:
 def json_single_value(col: Column) -> Column:
     """True when the whole text is exactly one RFC 8259 JSON value.
 
-    Wrapping the text in brackets and parsing it as an array rejects trailing
-    junk, unquoted keys, single quotes and empty text; the element count
-    rejects several values separated by commas.
+    Wrapping the text in brackets and parsing it as an array rejects unquoted
+    keys, single quotes and empty text; the element count rejects several values
+    separated by commas. The parser stops at the end of what it was asked for, so
+    a text that closes the array itself could go on with anything. As a field
+    with another one behind it, such a text hides or breaks that last field.
     """
+    followed = F.from_json(F.concat(F.lit('{"value":'), col, F.lit(',"end":"end"}')), "value string, end string", STRICT_JSON)
     wrapped = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    return F.coalesce((F.size(wrapped) == 1) & (followed["end"] == "end"), F.lit(False))

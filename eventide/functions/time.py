@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# 0001-01-01 and 9999-12-31 as days since 1970-01-01.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def seconds_to_ms(col: Column) -> Column:
@@ -13,8 +15,9 @@ def seconds_to_ms(col: Column) -> Column:
 
 
 def epoch_ms_to_utc_date(col: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(col / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC calendar date of an epoch-millisecond value; null outside the years 1 to 9999."""
+    day = F.floor(col / F.lit(MS_PER_DAY)).try_cast("int")
+    return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day))
 
 
 def timestamp_to_ms(col: Column) -> Column:

@@ -19,8 +19,8 @@ BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 # Finite decimal numbers: optional sign, digits with an optional fraction or a
 # bare fraction, optional exponent. NaN and infinities do not match.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:

@@ -43,7 +43,7 @@ def event_log_ok(body: Column) -> Column:
     """Exactly two pipe parts: 13 digits (untrimmed), then text in braces (trimmed)."""
     parts = event_parts(body)
     payload = java_trim(F.get(parts, 1))
-    return ((F.size(parts) == 2) & F.get(parts, 0).rlike(r"^[0-9]{13}$")
+    return ((F.size(parts) == 2) & F.get(parts, 0).rlike(r"\A[0-9]{13}\z")
             & payload.startswith("{") & payload.endswith("}"))
 
 
@@ -134,11 +134,11 @@ def page_log_json(logs: DataFrame, body: str = "body") -> DataFrame:
     as_text = F.try_variant_get(v, "$.ts", "string")
     int_kinds = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
     from_variant = (F.when(kind.isin(*int_kinds), F.try_variant_get(v, "$.ts", "bigint"))
-                    .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("long")))
+                    .when((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast("long")))
     # Bodies the variant parser refuses (repeated keys) fall back to the text value.
     raw = F.get_json_object(b, "$.ts")
     is_object = java_trim(b).startswith("{")
-    fallback = F.when(is_object & raw.rlike(r"^[0-9]+$"), raw.try_cast("long"))
+    fallback = F.when(is_object & raw.rlike(r"\A[0-9]+\z"), raw.try_cast("long"))
     ts_ms = F.when(v.isNotNull(), from_variant).otherwise(fallback)
     kept = logs.where(json_single_value(b))
     return kept.select("*", ts_ms.alias("ts_ms")).withColumn(

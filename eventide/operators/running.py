@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import Scan, prefix_scan
 
-# Exact decimal type for running sums of readings, so that block-wise partial
-# sums add up to the same value in any grouping.
-SUM_TYPE = "decimal(38,10)"
-
 
 def running_max_with_first(df: DataFrame, key: str, order: str, value: str, first: str,
                            max_name: str, first_name: str) -> DataFrame:
@@ -40,16 +36,14 @@ def retract_count_avg(df: DataFrame, key: str, order: str, value: str) -> DataFr
     Row k of a key adds (k, mean of k values); from the second row on it is
     preceded by a retraction of (k - 1, mean of k - 1 values).
     """
-    v = F.col(value).cast(SUM_TYPE)
-    scanned = prefix_scan(df.withColumn("__v", v), [order],
-                          [Scan("__k", "count"), Scan("__s", "sum", "__v")], keys=[key])
-    k, s = F.col("__k"), F.col("__s")
-    prev_k, prev_s = k - 1, s - F.col("__v")
+    scanned = prefix_scan(df, [order], [Scan("__k", "count"), Scan("__before", "sum_before", value)], keys=[key])
+    k, prev_s = F.col("__k"), F.col("__before")
+    prev_k, s = k - 1, prev_s + F.col(value)
     changes = F.array(
         F.struct(F.lit(False).alias("is_add"), prev_k.alias("reading_count"),
-                 F.try_divide(prev_s.cast("double"), prev_k).alias("avg_temperature")),
+                 F.try_divide(prev_s, prev_k).alias("avg_temperature")),
         F.struct(F.lit(True).alias("is_add"), k.alias("reading_count"),
-                 (s.cast("double") / k).alias("avg_temperature")),
+                 (s / k).alias("avg_temperature")),
     )
     kept = F.filter(changes, lambda c: c["is_add"] | (c["reading_count"] > 0))
     return scanned.select(order, key, F.inline(kept))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # Default block width, in units of the first order column.
 DEFAULT_BLOCK = 1 << 20
 
-_KINDS = {"max", "min", "sum", "count", "first", "max_before", "prev", "last_before"}
+_KINDS = {"max", "min", "sum", "count", "first", "max_before", "sum_before", "prev", "last_before"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Scan:
       ``max``, ``min``, ``sum``, ``count``: inclusive running aggregates
       (``count`` counts rows and ignores ``col``);
       ``first``: the key's first value in order;
-      ``max_before``: maximum over strictly earlier rows;
+      ``max_before``, ``sum_before``: maximum and sum over strictly earlier rows;
       ``prev``: the value of the previous row (null on the first row);
       ``last_before``: the latest non-null value among strictly earlier rows.
     """
@@ -87,6 +87,8 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             inner.append(F.min(c).over(upto).alias(f"__i_{s.name}"))
         elif s.kind == "sum":
             inner.append(F.sum(c).over(upto).alias(f"__i_{s.name}"))
+        elif s.kind == "sum_before":
+            inner.append(F.sum(c).over(excl).alias(f"__i_{s.name}"))
         elif s.kind == "count":
             inner.append(F.row_number().over(wi).cast("long").alias(f"__i_{s.name}"))
         elif s.kind == "first":
@@ -106,7 +108,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             summ.append(F.max(c).alias(f"__b_{s.name}"))
         elif s.kind == "min":
             summ.append(F.min(c).alias(f"__b_{s.name}"))
-        elif s.kind == "sum":
+        elif s.kind in ("sum", "sum_before"):
             summ.append(F.sum(c).alias(f"__b_{s.name}"))
         elif s.kind == "count":
             summ.append(F.count(F.lit(1)).alias(f"__b_{s.name}"))
@@ -130,7 +132,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             carry.append(F.max(b).over(before).alias(f"__c_{s.name}"))
         elif s.kind == "min":
             carry.append(F.min(b).over(before).alias(f"__c_{s.name}"))
-        elif s.kind in ("sum", "count"):
+        elif s.kind in ("sum", "sum_before", "count"):
             carry.append(F.sum(b).over(before).alias(f"__c_{s.name}"))
         elif s.kind == "first":
             carry.append(F.first(b).over(before).alias(f"__c_{s.name}"))
@@ -151,6 +153,8 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             v = F.least(i, c)
         elif s.kind in ("sum", "count"):
             v = i + F.coalesce(c, F.lit(0))
+        elif s.kind == "sum_before":
+            v = F.coalesce(i, F.lit(0)) + F.coalesce(c, F.lit(0))
         elif s.kind == "first":
             v = F.when(c.isNotNull(), c).otherwise(i)
         elif s.kind == "prev":

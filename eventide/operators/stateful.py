@@ -106,22 +106,22 @@ def rising_alerts(readings: DataFrame, key: str, order: str, clock: str, value:
     A key's first reading, or a rise while no timer is pending, sets a timer at
     clock + gap; a fall cancels it; a timer fires before the first reading at
     or after its time, and pending timers fire at the end. After a fall, or
-    before a reading that comes a full gap after the previous one, no timer
-    can be pending, so the rows are cut there into independent pieces.
+    before a reading that comes a full gap after the latest clock so far, no
+    timer can be pending, so the rows are cut there into independent pieces.
     """
     gap_us = int(gap_s * 1_000_000)
     base = readings.select(F.col(key).alias("sensor_id"), F.col(order).alias("seq"),
                            F.unix_micros(F.col(clock)).alias("clock_us"),
                            F.col(value).alias("temperature"))
     with_prev = prefix_scan(base, ["seq"], [Scan("previous", "prev", "temperature"),
-                                            Scan("prev_clock", "prev", "clock_us")],
+                                            Scan("latest_clock", "max_before", "clock_us")],
                             keys=["sensor_id"])
     fall = F.col("temperature") < F.col("previous")
     with_fall = with_prev.withColumn("__fall", fall)
     with_fall = prefix_scan(with_fall, ["seq"], [Scan("prev_fall", "prev", "__fall")],
                             keys=["sensor_id"])
     starts = (F.col("previous").isNull() | F.coalesce(F.col("prev_fall"), F.lit(False))
-              | (F.col("clock_us") - F.col("prev_clock") >= gap_us))
+              | (F.col("clock_us") - F.col("latest_clock") >= gap_us))
     pieces = cut_segments(with_fall, ["sensor_id"], ["seq"], starts)
     cols = pieces.select("sensor_id", "segment", "seq", "clock_us", "temperature", "previous")
     out = _fold_partitions(cols, ["sensor_id"], ["seq"], rising_alert_step(gap_us),

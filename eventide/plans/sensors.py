@@ -447,9 +447,11 @@ def replicate_to_shards(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
 
 
 def sensor_suffix_partition(sensor_id, n: int):
+    """The number after the last underscore modulo ``n``, digit by digit, so that it may have any length."""
     suffix = F.substring_index(sensor_id, "_", -1)
-    return F.when(suffix.rlike(r"^[0-9]+$"),
-                  F.pmod(suffix.cast("decimal(38,0)"), F.lit(n)).cast("int"))
+    return F.when(suffix.rlike(r"\A[0-9]+\z"),
+                  F.aggregate(F.split(suffix, ""), F.lit(0),
+                              lambda rest, digit: (rest * 10 + digit.cast("int")) % n))
 
 
 def partition_by_sensor_suffix(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

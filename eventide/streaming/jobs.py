@@ -21,7 +21,7 @@ from eventide.operators import logs as L
 from eventide.operators.ingest import parse_access_log, parse_behavior_lines
 from eventide.operators.ranking import top_n
 from eventide.plans.clickstream import is_page_request
-from eventide.sinks.snapshots import latest_version, publish_snapshot, upsert_batch, version_path
+from eventide.sinks.snapshots import current_stream, latest_version, publish_snapshot, upsert_batch, version_of_batch
 
 
 def write_batch_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -179,33 +179,34 @@ def hot_pages_stream(lines: DataFrame, counts_root: str, rankings_path: str, che
     and its state is dropped afterwards. Each micro-batch upserts the changed
     (window, url) counts into a published count table, re-ranks only the
     windows it touched and appends those rankings tagged with the batch id,
-    which is the emission order. Windows older than the watermark horizon are
-    pruned from the count table.
+    which is the emission order. Rankings see all counts; what is stored for later
+    batches leaves out windows that the watermark has closed. All parsed lines move
+    the watermark, not just page requests.
     """
     parsed = parse_access_log(lines).where(F.col("reason").isNull())
-    req = (parsed.where(is_page_request(F.col("method"), F.col("url")))
-                 .withWatermark("ts", f"{delay_s + lateness_s} seconds"))
+    # The condition names the event time, so it is not moved below the watermark.
+    req = (parsed.withWatermark("ts", f"{delay_s + lateness_s} seconds")
+                 .where(F.when(F.col("ts").isNotNull(), is_page_request(F.col("method"), F.col("url")))))
     counts = (req.groupBy(F.window("ts", "10 minutes", "5 seconds").alias("w"), "url")
                  .agg(F.count(F.lit(1)).alias("request_count")))
     horizon_ms = (600 + delay_s + lateness_s) * 1000
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, stream = batch.sparkSession, current_stream(batch.sparkSession)
+        published = version_of_batch(spark, counts_root, stream, batch_id)
+        prev = latest_version(spark, counts_root, before=published)
+        version = prev[0] + 1 if prev else 0
         changed = batch.select(F.unix_millis(F.col("w.end")).alias("window_end_ms"), "url",
-                               "request_count", F.lit(batch_id).alias("batch_id"))
-        prev = latest_version(spark, counts_root, before=batch_id)
-        table = changed if prev is None else \
-            spark.read.parquet(prev[1]).unionByName(changed)
+                               "request_count", F.lit(version).cast("long").alias("version"))
+        table = changed if prev is None else spark.read.parquet(prev[1]).unionByName(changed)
         merged = table.groupBy("window_end_ms", "url").agg(
-            F.max_by("request_count", "batch_id").alias("request_count"),
-            F.max("batch_id").alias("batch_id"))
-        newest = merged.agg(F.max("window_end_ms")).first()[0]
-        if newest is not None:
-            merged = merged.where(F.col("window_end_ms") >= newest - horizon_ms)
-        publish_snapshot(merged, counts_root, batch_id)
-        current = spark.read.parquet(version_path(counts_root, batch_id))
+            F.max_by("request_count", "version").alias("request_count"), F.max("version").alias("version"))
+        if published is None:
+            newest = merged.agg(F.max("window_end_ms")).first()[0]
+            open_windows = merged.where(F.col("window_end_ms") >= (newest or 0) - horizon_ms)
+            publish_snapshot(open_windows, counts_root, version, stream, batch_id)
         touched = changed.select("window_end_ms").distinct()
-        ranked = top_n(current.join(touched, "window_end_ms", "left_semi"), ["window_end_ms"],
+        ranked = top_n(merged.join(touched, "window_end_ms", "left_semi"), ["window_end_ms"],
                        [F.col("request_count").desc(), F.col("url")], n)
         write_batch_idempotent(ranked.select(F.lit(batch_id).alias("emitted_in_batch"),
                                              "window_end_ms", F.col("rank").cast("int"),

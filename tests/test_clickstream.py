@@ -79,5 +79,5 @@ def test_strict_mode_fails_on_bad_line(spark):
 
 def test_ranking_plan_limits_before_shuffle(spark, sf0001):
     plan = c.hot_items_ranking(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+    assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
