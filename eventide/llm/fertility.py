@@ -164,6 +164,6 @@ def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, i
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     wider = F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
     within = [F.abs(F.col(m) - F.col(f"{m}_mid")) <= wider * F.col(f"{m}_half") for m in LEAST_WIDTH]
-    return measures.join(bands(measures), "band", "left").select(
+    return measures.join(F.broadcast(bands(measures)), "band", "left").select(  # one row per language
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce(within[0] & within[1] & within[2], F.lit(False))).alias("kept"), "band", *LEAST_WIDTH)
