@@ -60,6 +60,7 @@ def parse_sensor_lines(lines: DataFrame, line_no: str = "line_no", line: str = "
     )
     return lines.select(
         F.col(line_no).alias("line_no"),
+        F.col(line).alias("line"),
         f0.alias("sensor_id"),
         f1.try_cast("long").alias("epoch_s"),
         f2.try_cast("double").alias("temperature"),
@@ -78,6 +79,7 @@ def parse_access_log(lines: DataFrame, line_no: str = "line_no", line: str = "li
     reason = first_reason((F.size(f) >= 7, "too_few_fields"), (ts.isNotNull(), "bad_time"))
     return lines.select(
         F.col(line_no).alias("line_no"),
+        F.col(line).alias("line"),
         F.get(f, 0).alias("ip"),
         F.get(f, 1).alias("user_id"),
         ts.alias("ts"),

@@ -24,6 +24,12 @@ COMMON_KEYS = ["ln", "sv", "os", "g", "mid", "nw", "l", "vc", "hw", "ar", "uid",
 
 _EVENT_PAYLOAD = "cm map<string,string>, et string"
 
+# The elements of a JSON array as JSON text. Read as texts, they are that
+# already, but for texts, which lose their quotes, and null.
+_ELEMENT_TEXTS = """transform(
+  arrays_zip(from_json({et}, 'array<string>'), coalesce(from_json({et}, 'array<variant>'), from_json('[]', 'array<variant>'))),
+  e -> CASE WHEN e.`0` IS NULL THEN 'null' WHEN schema_of_variant(e.`1`) = 'STRING' THEN to_json(e.`1`) ELSE e.`0` END)"""
+
 
 def is_start_log(body: Column) -> Column:
     """Start logs are recognised by the text ``start`` anywhere in the body."""
@@ -77,6 +83,22 @@ def event_logs(logs: DataFrame, body: str = "body") -> DataFrame:
                        reason.alias("reason"))
 
 
+def device_starts(logs: DataFrame, body: str = "body") -> DataFrame:
+    """(mid, day) of every start log that is one JSON object with a device
+    ``mid`` and a 13-digit time ``t``, both texts."""
+    text = java_trim(F.col(body))
+    starts = logs.where(is_start_log(F.col(body)) & start_log_ok(F.col(body)) & json_single_value(text))
+    fields = starts.select(F.from_json(text, "mid variant, t variant").alias("f"))
+
+    def as_text(name: str) -> Column:
+        v = F.col("f")[name]
+        return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+    return (fields.select(as_text("mid").alias("mid"), as_text("t").alias("t"))
+            .where((F.col("mid") != "") & F.col("t").rlike(r"\A[0-9]{13}\z"))
+            .select("mid", epoch_ms_to_utc_date(F.col("t").cast("long")).alias("day")))
+
+
 def flatten_event_logs(accepted: DataFrame) -> DataFrame:
     """One row per event log: server time, common fields and the event array
     as JSON text, with empty text for anything missing."""
@@ -89,7 +111,7 @@ def flatten_event_logs(accepted: DataFrame) -> DataFrame:
 def explode_events(accepted: DataFrame) -> DataFrame:
     """One row per element of the event array: its position, ``en`` and JSON."""
     p = F.from_json(F.col("payload"), _EVENT_PAYLOAD)
-    events = F.from_json(p["et"], "array<string>")
+    events = F.expr(_ELEMENT_TEXTS.format(et=f"from_json(payload, '{_EVENT_PAYLOAD}').et"))
     with_common = accepted.select(
         "*", F.coalesce(F.element_at(p["cm"], F.lit("mid")), F.lit("")).alias("mid"),
         F.coalesce(F.element_at(p["cm"], F.lit("uid")), F.lit("")).alias("uid"),
@@ -107,11 +129,11 @@ def warehouse_rows(accepted: DataFrame) -> DataFrame:
 
 
 # Table function form of the explode step, callable from SQL through LATERAL.
-EXPLODE_EVENTS_FUNCTION = """
+EXPLODE_EVENTS_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION explode_events(et STRING)
 RETURNS TABLE (position INT, event_name STRING, event_json STRING)
 RETURN SELECT CAST(pos AS INT), get_json_object(col, '$.en'), col
-       FROM (SELECT posexplode(from_json(et, 'array<string>')))
+       FROM (SELECT posexplode({_ELEMENT_TEXTS.format(et="et")}))
 """
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # Default block width, in units of the first order column.
 DEFAULT_BLOCK = 1 << 20
 
-_KINDS = {"max", "min", "sum", "count", "first", "max_before", "sum_before", "prev", "last_before"}
+_KINDS = {"max", "min", "sum", "count", "first", "max_before", "sum_before", "prev", "next", "last_before"}
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,7 @@ class Scan:
       ``first``: the key's first value in order;
       ``max_before``, ``sum_before``: maximum and sum over strictly earlier rows;
       ``prev``: the value of the previous row (null on the first row);
+      ``next``: the value of the following row (null on the last row);
       ``last_before``: the latest non-null value among strictly earlier rows.
     """
 
@@ -62,7 +63,8 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
     """Add one column per ``Scan`` to ``df``, computed in ``order`` per ``keys``.
 
     ``order`` must be unique within a key for the result to be deterministic.
-    ``block_of`` overrides the block id; it must be non-decreasing in ``order``.
+    ``block_of`` overrides the block id; it may have any type that can be
+    ordered, and must be non-decreasing in ``order``.
     """
     keys = list(keys)
     order = list(order)
@@ -70,7 +72,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
     ordered = [F.col(c) for c in order]
     order_struct = F.struct(*ordered)
     bexpr = block_of if block_of is not None else F.floor(F.col(order[0]) / F.lit(block_width))
-    rows = df.withColumn(blk, bexpr.cast("long"))
+    rows = df.withColumn(blk, bexpr)
 
     # Level 1: running value inside each (key, block) partition.
     wi = Window.partitionBy(*keys, blk).orderBy(*ordered)
@@ -97,6 +99,9 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             inner.append(F.when(F.row_number().over(wi) > 1, F.lag(c, 1).over(wi))
                          .alias(f"__i_{s.name}"))
             inner.append((F.row_number().over(wi) == 1).alias(f"__f_{s.name}"))
+        elif s.kind == "next":
+            inner.append(F.lead(c, 1).over(wi).alias(f"__i_{s.name}"))
+            inner.append(F.lead(F.lit(True), 1).over(wi).isNull().alias(f"__f_{s.name}"))
         elif s.kind == "last_before":
             inner.append(F.last(c, ignorenulls=True).over(excl).alias(f"__i_{s.name}"))
     with_inner = rows.select("*", *inner)
@@ -112,7 +117,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             summ.append(F.sum(c).alias(f"__b_{s.name}"))
         elif s.kind == "count":
             summ.append(F.count(F.lit(1)).alias(f"__b_{s.name}"))
-        elif s.kind == "first":
+        elif s.kind in ("first", "next"):
             summ.append(F.min_by(c, order_struct).alias(f"__b_{s.name}"))
         elif s.kind == "prev":
             summ.append(F.max_by(c, order_struct).alias(f"__b_{s.name}"))
@@ -138,6 +143,8 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             carry.append(F.first(b).over(before).alias(f"__c_{s.name}"))
         elif s.kind == "prev":
             carry.append(F.lag(b, 1).over(wb).alias(f"__c_{s.name}"))
+        elif s.kind == "next":
+            carry.append(F.lead(b, 1).over(wb).alias(f"__c_{s.name}"))
         elif s.kind == "last_before":
             carry.append(F.last(b, ignorenulls=True).over(before).alias(f"__c_{s.name}"))
     carried = blocks.select(*keys, blk, *carry)
@@ -157,7 +164,7 @@ def prefix_scan(df: DataFrame, order: Sequence[str], scans: Sequence[Scan],
             v = F.coalesce(i, F.lit(0)) + F.coalesce(c, F.lit(0))
         elif s.kind == "first":
             v = F.when(c.isNotNull(), c).otherwise(i)
-        elif s.kind == "prev":
+        elif s.kind in ("prev", "next"):
             v = F.when(F.col(f"__f_{s.name}"), c).otherwise(i)
         else:
             v = F.coalesce(i, c)

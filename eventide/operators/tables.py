@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import java_trim
+from eventide.operators.scan import Scan, prefix_scan
 
 
 def edit_action(action: Column) -> Column:
@@ -103,6 +104,33 @@ def apply_edit_log(table: DataFrame, edits: DataFrame, key: str, order: str,
         F.col("__f")[c].alias(c) for c in cols])
 
 
+def edit_outcomes(table: DataFrame, edits: DataFrame, key: str, order: str,
+                  action: str = "action") -> DataFrame:
+    """What each edit did when applied in ``order``: inserted, updated, deleted,
+    duplicate, not_found or ignored.
+
+    After an insert its key is in the table, after a delete it is not, whatever
+    was there before. So the latest of both before an edit decides, or the
+    table itself where there is none.
+    """
+    act = edit_action(F.col(action))
+    rows = edits.select(key, order, act.alias("__act"),
+                        F.when(act == "insert", True).when(act == "delete", False).alias("__leaves"))
+    scanned = prefix_scan(rows, [order], [Scan("__left", "last_before", "__leaves")], keys=[key])
+    known = table.select(key, F.lit(True).alias("__known"))
+    there = F.coalesce(F.col("__left"), F.col("__known"), F.lit(False))
+    outcome = (F.when(F.col("__act") == "insert", F.when(there, "duplicate").otherwise("inserted"))
+               .when(F.col("__act") == "update", F.when(there, "updated").otherwise("not_found"))
+               .when(F.col("__act") == "delete", F.when(there, "deleted").otherwise("not_found"))
+               .otherwise("ignored"))
+    return scanned.join(known, key, "left").select(order, key, outcome.alias("outcome"))
+
+
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Number of edits per outcome."""
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("edit_count"))
+
+
 def edit_stats(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Rows inserted, deleted and changed between two snapshots of a table."""
     cols = [c for c in before.columns if c != key]

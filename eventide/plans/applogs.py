@@ -5,7 +5,7 @@ page-view logs by date and explode their product displays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators import logs as L
@@ -84,6 +84,17 @@ def app_event_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_event_counts(app_event_warehouse_load(spark, data_dir))
 
 
+def retention(starts: DataFrame) -> DataFrame:
+    """Devices per first day and number of days later that they started again."""
+    days = starts.distinct().withColumn("first_day", F.min("day").over(Window.partitionBy("mid")))
+    return days.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("devices"))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention(L.device_starts(app_logs(spark, data_dir)))
+
+
 def page_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_log_lines")
 
@@ -176,3 +187,11 @@ PAGE_VIEW_STATS_SQL = f"""SELECT make_timestamp(ts_ms * 1000)::DATE AS dt, json_
   count(*) AS views, count(DISTINCT json_extract_string(body, '$.common.mid')) AS devices,
   coalesce(sum(try_cast(json_extract_string(body, '$.page.during_time') AS BIGINT)), 0)::BIGINT AS during_ms
 FROM {_PAGE_OBJECTS} WHERE ts_ms IS NOT NULL GROUP BY ALL"""
+
+_START = _TRIM.format(x="body")
+DEVICE_RETENTION_SQL = f"""WITH j AS (SELECT {_START} AS b FROM ({APP_LOG_CLEAN_ROUTE_SQL}) WHERE topic = 'topic_start' AND json_valid({_START})),
+s AS (SELECT DISTINCT json_extract_string(b, '$.mid') AS mid, make_timestamp(json_extract_string(b, '$.t')::BIGINT * 1000)::DATE AS day
+  FROM j WHERE json_type(b, '$.mid') = 'VARCHAR' AND json_extract_string(b, '$.mid') <> '' AND json_type(b, '$.t') = 'VARCHAR'
+  AND regexp_full_match(json_extract_string(b, '$.t'), '[0-9]{{13}}')),
+f AS (SELECT mid, day, min(day) OVER (PARTITION BY mid) AS first_day FROM s)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS devices FROM f GROUP BY ALL"""

@@ -119,6 +119,23 @@ def behavior_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def conversion_by_category(user_behavior: DataFrame) -> DataFrame:
+    """Viewers, buyers and viewers who bought later, per category. Only each
+    user's first view and last purchase matter, so copies and order do not."""
+    rows = user_behavior.where(F.col("category_id").isNotNull() & F.col("behavior").isin("pv", "buy"))
+    users = rows.groupBy("category_id", "user_id").agg(
+        F.min(F.when(F.col("behavior") == "pv", F.col("ts"))).alias("first_view"),
+        F.max(F.when(F.col("behavior") == "buy", F.col("ts"))).alias("last_buy"))
+    totals = users.groupBy("category_id").agg(
+        F.count("first_view").alias("viewers"), F.count("last_buy").alias("buyers"),
+        F.count_if(F.coalesce(F.col("last_buy") >= F.col("first_view"), F.lit(False))).alias("converted"))
+    return totals.withColumn("rate", F.try_divide("converted", "viewers"))
+
+
+def category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conversion_by_category(read_table(spark, data_dir, "user_behavior"))
+
+
 def hourly_unique_visitors(user_behavior: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct viewers per hour (HyperLogLog++) and exact view counts."""
     views = drop_copies(
@@ -267,3 +284,10 @@ SELECT make_timestamp((floor(ts / 3600)::BIGINT * 3600) * 1000000) AS hour_start
        count(DISTINCT user_id) AS approx_users, count(DISTINCT arrival_seq) AS views
 FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
 """
+
+CATEGORY_CONVERSION_SQL = """
+WITH u AS (SELECT category_id, user_id, min(ts) FILTER (behavior = 'pv') AS v, max(ts) FILTER (behavior = 'buy') AS b
+  FROM user_behavior WHERE category_id IS NOT NULL AND behavior IN ('pv', 'buy') GROUP BY ALL)
+SELECT category_id, count(v) AS viewers, count(b) AS buyers, count(*) FILTER (b >= v) AS converted,
+  count(*) FILTER (b >= v) / nullif(count(v), 0) AS rate FROM u GROUP BY category_id
+"""

@@ -33,6 +33,11 @@ def student_edits_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.apply_edit_log(students(spark, data_dir), edits(spark, data_dir), "user_id", "edit_id")
 
 
+def student_edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each edit of the console did to the student table."""
+    return T.edit_outcomes(students(spark, data_dir), edits(spark, data_dir), "user_id", "edit_id")
+
+
 def student_register_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.insert_if_absent(students(spark, data_dir), edits_of(spark, data_dir, "insert"),
                               "user_id", "edit_id")
@@ -128,3 +133,11 @@ STUDENT_GRADE_NAMES_SQL = """SELECT s.user_id, s.name, s.grade_id, g.name AS gra
 FROM students s LEFT JOIN grades g ON g.id = s.grade_id"""
 STUDENT_COUNT_SQL = "SELECT count(*) AS row_count FROM students"
 STUDENTS_FIRST_TEN_SQL = "SELECT * FROM students ORDER BY user_id COLLATE \"C\" LIMIT 10"
+
+STUDENT_EDIT_OUTCOMES_SQL = f"""WITH e AS (SELECT edit_id, user_id, lower(trim(action)) AS act FROM {_EDITS}),
+p AS (SELECT e.*, coalesce(last_value(CASE act WHEN 'insert' THEN true WHEN 'delete' THEN false END IGNORE NULLS) OVER (
+    PARTITION BY e.user_id ORDER BY edit_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+  s.user_id IS NOT NULL) AS there FROM e LEFT JOIN students s ON e.user_id = s.user_id)
+SELECT edit_id, user_id, CASE WHEN act NOT IN ('insert', 'update', 'delete') THEN 'ignored'
+  WHEN act = 'insert' THEN CASE WHEN there THEN 'duplicate' ELSE 'inserted' END
+  WHEN there THEN act || 'd' ELSE 'not_found' END AS outcome FROM p"""
