@@ -57,26 +57,16 @@ def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: floa
 
 
 def count_blocks(df: DataFrame, key: str, order: str, n: int) -> DataFrame:
-    """Number each key's rows from 0 in ``order`` and add ``block`` = number div n,
-    with ``block_size`` the number of rows in the block."""
+    """Number each key's rows from 0 in ``order`` and add ``block`` = number div n."""
     numbered = running_count(df, key, order, "__num")
     return numbered.withColumn("block", F.floor((F.col("__num") - 1) / n).cast("long")).drop("__num")
 
 
 def rows_frame_count_avg(df: DataFrame, key: str, order: list[str], value: str, preceding: int,
                          block_of=None) -> DataFrame:
-    """Count and mean of each row and up to ``preceding`` earlier rows of its key.
-
-    Rows are ranked per key with a prefix scan; each row is then sent to the
-    ranks it belongs to (its own and the next ``preceding``) and aggregated by
-    (key, rank), a shuffle spread over all ranks even for one hot key.
-    """
-    ranked = prefix_scan(df, order, [Scan("__rank", "count")], keys=[key], block_of=block_of)
-    fan = ranked.select("*", F.explode(F.sequence(F.lit(0), F.lit(preceding))).alias("__off"))
-    own = F.col("__off") == 0
-    out = fan.groupBy(key, (F.col("__rank") + F.col("__off")).alias("__target")).agg(
-        F.max(F.when(own, F.struct(*[F.col(c) for c in df.columns]))).alias("__row"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg(value).alias("avg_" + value),
-    )
-    return out.where(F.col("__row").isNotNull()).select("__row.*", "row_count", "avg_" + value)
+    """Count and mean of each row and up to ``preceding`` earlier rows of its key; null values count as rows only."""
+    scanned = prefix_scan(df, order, [Scan("__recent", "recent", value, preceding)], keys=[key], block_of=block_of)
+    values = F.concat(F.transform("__recent", lambda r: r["v"]), F.array(value))
+    known = F.filter(values, lambda v: v.isNotNull())
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, v: total + v), F.size(known))
+    return scanned.select(*df.columns, F.size(values).cast("long").alias("row_count"), mean.alias("avg_" + value))

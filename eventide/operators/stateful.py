@@ -15,22 +15,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Scan, prefix_scan
+from eventide.operators.scan import DEFAULT_BLOCK, PLACE, Scan, prefix_scan, with_place
+
+
+#: Quota periods whose requests are searched for cuts together.
+PERIODS_TOGETHER = 32
+#: The piece of rows that come before any cut of their key.
+FIRST_PIECE = -(1 << 63)
 
 
 def cut_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], starts: Column,
-                 name: str = "segment", block_of: Column | None = None) -> DataFrame:
+                 name: str = "segment") -> DataFrame:
     """Label rows with the latest row at or before them where ``starts`` is
-    true (a state reset), identified by that row's last order column."""
-    marker = F.when(starts, F.struct(*[F.col(c) for c in order]))
-    marked = df.withColumn("__start", marker)
-    scanned = prefix_scan(marked, list(order), [Scan(name, "max", "__start")], keys=list(keys),
-                          block_of=block_of).drop("__start")
-    # The start row's last order value identifies the piece as a plain column.
-    return scanned.withColumn(name, F.col(name)[list(order)[-1]])
+    true (a state reset), identified by that row's last order column.
+
+    Expects ``PLACE``. ``starts`` may look at earlier rows of the same place only:
+    not every reset has to be found, as long as each one found is real.
+    """
+    marked = df.withColumn("__start", F.when(starts, F.struct(*order)))
+    scanned = prefix_scan(marked, list(order), [Scan(name, "max", "__start")], keys=list(keys)).drop("__start", PLACE)
+    return scanned.withColumn(name, F.coalesce(F.col(name)[list(order)[-1]], F.lit(FIRST_PIECE)))
 
 
 def _fold_partitions(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], step,
@@ -50,7 +57,8 @@ def _fold_partitions(pieces: DataFrame, keys: Sequence[str], order: Sequence[str
             out, state = step(pdf, state)
             yield out
         out, _ = step(None, state)
-        yield out
+        if out is not None:
+            yield out
 
     return ordered.mapInPandas(run, schema)
 
@@ -113,16 +121,16 @@ def rising_alerts(readings: DataFrame, key: str, order: str, clock: str, value:
     base = readings.select(F.col(key).alias("sensor_id"), F.col(order).alias("seq"),
                            F.unix_micros(F.col(clock)).alias("clock_us"),
                            F.col(value).alias("temperature"))
-    with_prev = prefix_scan(base, ["seq"], [Scan("previous", "prev", "temperature"),
-                                            Scan("latest_clock", "max_before", "clock_us")],
-                            keys=["sensor_id"])
-    fall = F.col("temperature") < F.col("previous")
-    with_fall = with_prev.withColumn("__fall", fall)
-    with_fall = prefix_scan(with_fall, ["seq"], [Scan("prev_fall", "prev", "__fall")],
-                            keys=["sensor_id"])
-    starts = (F.col("previous").isNull() | F.coalesce(F.col("prev_fall"), F.lit(False))
-              | (F.col("clock_us") - F.col("latest_clock") >= gap_us))
-    pieces = cut_segments(with_fall, ["sensor_id"], ["seq"], starts)
+    placed = with_place(base, ["sensor_id"], F.floor(F.col("seq") / DEFAULT_BLOCK))
+    inside = Window.partitionBy(PLACE).orderBy("seq")
+    seen = placed.withColumns({
+        "previous": F.lag("temperature").over(inside), "before": F.lag("temperature", 2).over(inside),
+        "latest_clock": F.max("clock_us").over(inside.rowsBetween(Window.unboundedPreceding, -1))})
+    seen = seen.withColumn("after_fall", F.col("previous") < F.col("before"))
+    # Once a fall was seen in the block, its clocks are the only ones that a pending timer can come from.
+    starts = F.max("after_fall").over(inside) & (
+        F.col("after_fall") | (F.col("clock_us") - F.col("latest_clock") >= gap_us))
+    pieces = cut_segments(seen, ["sensor_id"], ["seq"], starts)
     cols = pieces.select("sensor_id", "segment", "seq", "clock_us", "temperature", "previous")
     out = _fold_partitions(cols, ["sensor_id"], ["seq"], rising_alert_step(gap_us),
                            "sensor_id string, alert_us long")
@@ -130,50 +138,61 @@ def rising_alerts(readings: DataFrame, key: str, order: str, clock: str, value:
 
 
 def quota_step(period_us: int, limit: int):
-    """Step over sorted requests: columns __key, segment, ts_us, event_id.
-    State: (piece, period start, count). Emits (event_id, allowed)."""
+    """Step over sorted requests: columns key, segment, ts_us, event_id.
+    State: (piece, period start, count). Adds ``allowed``."""
 
     def step(pdf, state):
         if pdf is None:
-            return pd.DataFrame({"event_id": pd.Series([], dtype="int64"),
-                                 "allowed": pd.Series([], dtype=bool)}), None
+            return None, None
         piece, start, count = state if state is not None else (None, None, 0)
-        keys = pdf["__key"].to_numpy(dtype=object)
-        seg = pdf["segment"].to_numpy(np.int64)
         ts = pdf["ts_us"].to_numpy(np.int64)
         allowed = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            k = (keys[i], seg[i])
-            if k != piece:
-                piece, start, count = k, None, 0
-            t = ts[i]
-            if start is None or t >= start + period_us:
-                start, count = t, 1
-                allowed[i] = True
-            else:
-                count += 1
-                allowed[i] = count <= limit
-        return pd.DataFrame({"event_id": pdf["event_id"].to_numpy(np.int64),
-                             "allowed": allowed}), (piece, start, count)
+        segments, keys = pdf["segment"].to_numpy(np.int64), pdf["key"].to_numpy(dtype=object)
+        changes = np.flatnonzero((segments[1:] != segments[:-1]) | (keys[1:] != keys[:-1])) + 1
+        edges = [0, *changes.tolist(), len(pdf)]
+        for first, end in zip(edges, edges[1:]):
+            if first == end:
+                continue
+            if (keys[first], segments[first]) != piece:
+                piece, start, count = (keys[first], segments[first]), None, 0
+            allowed[first:end], start, count = allow_requests(ts[first:end], start, count, period_us, limit)
+        return pdf[["key", "event_id", "ts_us"]].assign(allowed=allowed), (piece, start, count)
 
     return step
 
 
+def allow_requests(ts: np.ndarray, start: int | None, count: int, period: int, limit: int) -> tuple[np.ndarray, int | None, int]:
+    """Which requests of one key, sorted by time, a quota allows; then the open period's start and requests so far.
+
+    A period is found by one search, however many requests it holds.
+    """
+    allowed, place = np.zeros(len(ts), dtype=bool), 0
+    while place < len(ts):
+        if start is None or ts[place] >= start + period:
+            start, count = int(ts[place]), 0
+        end = int(np.searchsorted(ts, start + period))
+        allowed[place:min(end, place + max(0, limit - count))] = True
+        place, count = end, count + end - place
+    return allowed, start, count
+
+
 def quota_per_key(requests: DataFrame, key: str, ts: str, tiebreak: str, limit: int = 3,
                   period_s: int = 86_400) -> DataFrame:
-    """Allow ``limit`` requests per period per key; a period starts at the first
-    request after the previous period expired. Requests a full period after the
-    previous one always open a period, so rows are cut there into pieces."""
+    """``tiebreak, key, ts, allowed``: at most ``limit`` requests per period and key.
+
+    A period starts at the first request after the previous period expired.
+    Requests a full period after the previous one always open a period, so rows
+    are cut there into pieces.
+    """
     period_us = period_s * 1_000_000
-    base = requests.select(F.col(key).alias("__key"), F.col(tiebreak).alias("event_id"),
+    base = requests.select(F.col(key).alias("key"), F.col(tiebreak).alias("event_id"),
                            F.unix_micros(F.col(ts)).alias("ts_us"))
-    with_prev = prefix_scan(base, ["ts_us", "event_id"], [Scan("prev_us", "prev", "ts_us")],
-                            keys=["__key"], block_of=F.floor(F.col("ts_us") / F.lit(period_us)))
-    starts = F.col("prev_us").isNull() | (F.col("ts_us") - F.col("prev_us") >= period_us)
-    pieces = cut_segments(with_prev, ["__key"], ["ts_us", "event_id"], starts,
-                          block_of=F.floor(F.col("ts_us") / F.lit(period_us)))
-    decided = _fold_partitions(pieces.select("__key", "segment", "ts_us", "event_id"), ["__key"],
+    placed = with_place(base, ["key"], F.floor(F.col("ts_us") / F.lit(PERIODS_TOGETHER * period_us)))
+    earlier = F.lag("ts_us").over(Window.partitionBy(PLACE).orderBy("ts_us", "event_id"))
+    pieces = cut_segments(placed.withColumn("prev_us", earlier), ["key"], ["ts_us", "event_id"],
+                          F.col("ts_us") - F.col("prev_us") >= period_us)
+    decided = _fold_partitions(pieces.select("key", "segment", "ts_us", "event_id"), ["key"],
                                ["ts_us", "event_id"], quota_step(period_us, limit),
-                               "event_id long, allowed boolean")
-    return requests.join(decided, requests[tiebreak] == decided["event_id"], "inner") \
-        .drop(decided["event_id"])
+                               f"key {base.schema['key'].dataType.simpleString()}, event_id long, ts_us long, allowed boolean")
+    return decided.select(F.col("event_id").alias(tiebreak), F.col("key").alias(key),
+                          F.timestamp_micros("ts_us").alias(ts), "allowed")

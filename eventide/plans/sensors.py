@@ -32,8 +32,9 @@ from eventide.operators.running import (
     running_max_with_first,
     running_min,
 )
-from eventide.operators.scan import Scan, prefix_scan, watermark_before
+from eventide.operators.scan import watermark_before
 from eventide.operators.stateful import rising_alerts
+from eventide.operators.windows import sessions
 from eventide.sources.tables import read_table
 
 # Temperature above which a reading is "high" (30.0 itself is low).
@@ -311,29 +312,16 @@ def sensor_over_rows_avg(spark: SparkSession, data_dir: str, preceding: int = 2)
     kept = r.where(F.col("wm_ms").isNull() | (F.col("t_ms") > F.col("wm_ms"))).select(
         "seq", "sensor_id", "epoch_s", "temperature")
     out = rows_frame_count_avg(kept, "sensor_id", ["epoch_s", "seq"], "temperature", preceding,
-                               block_of=F.floor(F.col("epoch_s") / F.lit(1 << 16)))
-    return out.select("seq", "sensor_id", "epoch_s", F.col("row_count").cast("long"),
+                               block_of=F.floor(F.col("epoch_s") / F.lit(1 << 12)))
+    return out.select("seq", "sensor_id", "epoch_s", "row_count",
                       "avg_temperature")
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 50) -> DataFrame:
-    """Event-time sessions: spans [t, t + gap) that overlap or touch merge.
-
-    Readings are first counted per (sensor, t), then a prefix scan finds where
-    a new session starts and which session start every instant belongs to.
-    """
-    r = with_event_time(readings(spark, data_dir))
-    at = r.groupBy("sensor_id", "t_ms").agg(F.count(F.lit(1)).alias("n"))
-    prev = prefix_scan(at, ["t_ms"], [Scan("prev_t", "prev", "t_ms")], keys=["sensor_id"])
-    starts = prev.withColumn("__s", F.when(F.col("prev_t").isNull()
-                                           | (F.col("t_ms") - F.col("prev_t") > gap_ms),
-                                           F.col("t_ms")))
-    sess = prefix_scan(starts, ["t_ms"], [Scan("session_ms", "max", "__s")], keys=["sensor_id"])
-    out = sess.groupBy("sensor_id", "session_ms").agg(F.max("t_ms").alias("last_ms"),
-                                                      F.sum("n").alias("reading_count"))
-    return out.select("sensor_id", F.timestamp_millis("session_ms").alias("session_start"),
-                      F.timestamp_millis(F.col("last_ms") + gap_ms).alias("session_end"),
-                      F.col("reading_count").cast("long"))
+    """Event-time sessions: spans [t, t + gap) that overlap or touch merge."""
+    found = sessions(with_event_time(readings(spark, data_dir)), "sensor_id", "t_ms", gap_ms)
+    return found.select("sensor_id", F.timestamp_millis("first").alias("session_start"),
+                        F.timestamp_millis(F.col("last") + gap_ms).alias("session_end"), F.col("n").alias("reading_count"))
 
 
 # --------------------------------------------------------------------------- processing-time windows
