@@ -5,12 +5,15 @@ with hardly any raw bytes among them. Noise, broken encodings and endless
 repetition do not. Three measures say so: characters per token, the share of
 byte-fallback tokens, and the entropy of the text's tokens. Each has a band per
 language (per script where the language is unknown), set around what is usual
-for that group in the whole corpus.
+for that group in the whole corpus. A script's band rests on all texts in that
+script, whether their language is known or not.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -103,51 +106,77 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+@lru_cache(maxsize=1 << 16)
+def _script_of(char: str) -> str | None:
+    """The script of a letter, by the first word of its name; None for other characters."""
+    if not char.isalpha():
+        return None
+    name = re.match(r"(?:FULLWIDTH |HALFWIDTH )?([A-Z]*)", unicodedata.name(char, ""))[1].lower()
+    return {"cjk": "han", "hiragana": "kana", "katakana": "kana"}.get(name, name) or "other"
+
+
+def main_script(text: str) -> str:
+    """The script that most letters of the whole text are in; ``other`` for a text without letters."""
+    letters: Counter[str] = Counter()
+    for char, n in Counter(text).items():
+        if script := _script_of(char):
+            letters[script] += n
+    return max(letters, key=lambda script: (letters[script], script), default="other")
+
+
 def measure_texts(docs: DataFrame, vocabulary: str, folder: str | None = None, id_col: str = "doc_id",
                   text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Counts and tokenizer measures of each whole text, one row per input row; null texts have no words."""
-    text = F.col(text_col).cast("string")
-    script = F.when(text.rlike(r"\p{IsLatin}"), "latin").when(text.rlike(r"\p{IsCyrillic}"), "cyrillic") \
-        .when(text.rlike(r"\p{IsHan}"), "han").when(text.rlike(r"\p{IsArabic}"), "arabic").otherwise("other")
-    group = F.coalesce(F.col(lang_col).cast("string"), script)
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), group.alias("band"))
+    """Language, script, counts and tokenizer measures of each whole text, one row per input row.
+
+    Null texts have no words.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       F.col(lang_col).cast("string").alias("lang"))
 
     def one(text: bytes | None, tokens: WordTokens) -> tuple:
         text = text or b""
         words = space_words(text, lower=False)
-        visible = len(text.decode("utf-8", "replace")) - (len(text) - len(text.translate(None, WHITE_SPACE)))
+        decoded = text.decode("utf-8", "replace")
+        visible = len(decoded) - (len(text) - len(text.translate(None, WHITE_SPACE)))
         n_tokens, byte_share, entropy = tokens.measure(words)
-        return (len(words), visible, len(text) - len(text.translate(None, SYMBOLS)), repeated_lines(text),
-                repeated_words(words), visible / n_tokens if n_tokens else 0.0, byte_share, entropy)
+        return (main_script(decoded), len(words), visible, len(text) - len(text.translate(None, SYMBOLS)),
+                repeated_lines(text), repeated_words(words), visible / n_tokens if n_tokens else 0.0, byte_share, entropy)
 
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_WIDTH]
-    kinds = [pa.int64()] * 5 + [pa.float64()] * 3
+    names = ["script", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_WIDTH]
+    kinds = [pa.string()] + [pa.int64()] * 5 + [pa.float64()] * 3
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(vocabulary, folder)
         for batch in batches:
             found = list(zip(*(one(t.as_py(), tokens) for t in batch["text"].cast(pa.binary())))) or [()] * len(names)
-            yield pa.record_batch([batch["doc_id"], batch["band"], *map(pa.array, found, kinds)],
-                                  ["doc_id", "band", *names])
+            yield pa.record_batch([batch["doc_id"], batch["lang"], *map(pa.array, found, kinds)],
+                                  ["doc_id", "lang", *names])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    fields = [f"{name} {'long' if kind == pa.int64() else 'double'}" for name, kind in zip(names, kinds)]
-    return rows.mapInArrow(per_batch, f"doc_id {id_type}, band string, {', '.join(fields)}")
+    types = {pa.string(): "string", pa.int64(): "long", pa.float64(): "double"}
+    fields = [f"{name} {types[kind]}" for name, kind in zip(names, kinds)]
+    return rows.mapInArrow(per_batch, f"doc_id {id_type}, lang string, {', '.join(fields)}")
 
 
 def bands(measures: DataFrame) -> DataFrame:
-    """Middle and half-width of each measure's band per group.
+    """Middle and half-width of each measure's band per group, a language or (``by_script``) a script.
 
-    The middle is the median of all the group's texts with at least ``LEAST_WORDS``
-    words, the half-width ``WIDTH`` robust standard deviations of them.
+    A text with a language counts in both of its groups. The middle is the median
+    of all the group's texts with at least ``LEAST_WORDS`` words, the half-width
+    ``WIDTH`` robust standard deviations of them.
     """
-    long_enough = measures.where(F.col("n_words") >= LEAST_WORDS)
-    middle = long_enough.groupBy("band").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST_WIDTH))
-    spread = long_enough.join(F.broadcast(middle), "band").groupBy("band").agg(
+    groups = F.array(F.struct(F.lit(False).alias("by_script"), F.col("lang").alias("band")),
+                     F.struct(F.lit(True).alias("by_script"), F.col("script").alias("band")))
+    long_enough = measures.where(F.col("n_words") >= LEAST_WORDS).select(F.inline(groups), *LEAST_WIDTH) \
+        .where("band is not null")
+    middle = long_enough.groupBy("by_script", "band").agg(
+        *(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST_WIDTH))
+    spread = long_enough.join(F.broadcast(middle), ["by_script", "band"]).groupBy("by_script", "band").agg(
         *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST_WIDTH),
         *(F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 10_000).alias(f"{m}_dev") for m in LEAST_WIDTH))
     half = {m: F.greatest(F.lit(least), WIDTH * 1.4826 * F.col(f"{m}_dev")) for m, least in LEAST_WIDTH.items()}
-    return spread.select("band", *(F.col(f"{m}_mid") for m in half), *(h.alias(f"{m}_half") for m, h in half.items()))
+    return spread.select("by_script", "band", *(F.col(f"{m}_mid") for m in half),
+                         *(h.alias(f"{m}_half") for m, h in half.items()))
 
 
 def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, id_col: str = "doc_id",
@@ -157,13 +186,15 @@ def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, i
     ``base_failed`` marks texts with fewer than ``LEAST_WORDS`` words or more than
     ``MOST_REPEATED`` percent of words in repeated windows. A text is kept if it
     passes that and each measure lies within the band of its group. Null and
-    empty texts fail. Texts without a language are grouped by script. Repeated
+    empty texts fail. A text without a language is judged by the band of all texts
+    in its main script; the only text of a script sets that band itself. Repeated
     rows stay, other columns are ignored, and an empty table gives an empty result.
     """
     measures = settled(measure_texts(docs, vocabulary, folder, id_col, text_col, lang_col))
+    grouped = measures.withColumns({"by_script": F.col("lang").isNull(), "band": F.coalesce("lang", "script")})
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     wider = F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
     within = [F.abs(F.col(m) - F.col(f"{m}_mid")) <= wider * F.col(f"{m}_half") for m in LEAST_WIDTH]
-    return measures.join(F.broadcast(bands(measures)), "band", "left").select(  # one row per language
+    return grouped.join(F.broadcast(bands(measures)), ["by_script", "band"], "left").select(  # one row per group
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce(within[0] & within[1] & within[2], F.lit(False))).alias("kept"), "band", *LEAST_WIDTH)

@@ -145,6 +145,21 @@ def test_quality_rules(spark, odd_docs, no_docs):
     assert fertility.quality_rules(no_docs, PIECE_MODEL).count() == 0
 
 
+def test_texts_without_a_language_are_judged_by_their_main_script(spark):
+    draw = random.Random(9)
+    russian = "и в не на что он как это по но они мы все она так его за был от мир день город вода время люди".split()
+    english = "the and of that with for people time year good work way day world life hand part place case week".split()
+    rows = [(i, " ".join(draw.choices(russian, k=100)), "ru") for i in range(20)]
+    rows += [(i, " ".join(draw.choices(english, k=100)), "en") for i in range(20, 40)]
+    noise = " ".join("".join(draw.choices("qxzjkvw", k=7)) for _ in range(100))  # made-up junk
+    rows += [(100, "5 km " + " ".join(draw.choices(russian, k=100)), None), (101, noise, None)]
+    found = {r.doc_id: r for r in fertility.quality_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECE_MODEL).collect()}
+    assert (found[100].band, found[100].kept) == ("cyrillic", True)
+    assert (found[101].band, found[101].base_failed, found[101].kept) == ("latin", False, False)
+    assert [fertility.main_script(t) for t in ("中文字 km", "ひらがな漢字", "12 .", "")] == ["han", "kana", "other", "other"]
+
+
 # toxicity and language
 
 def test_severity_of_held_out_texts(spark, odd_docs, no_docs):
