@@ -45,7 +45,9 @@ NOTICE_PHRASES = {
     "proprietary and confidential": "proprietary",
 }
 TAG = "spdx license identifier"
-_TAG_TEXT = re.compile(r"SPDX[^0-9A-Za-z\x80-\U0010ffff]+License[^0-9A-Za-z\x80-\U0010ffff]+Identifier\W*?:?[ \t]*", re.I)
+#: A tag and the marks behind it on its line: colon, quotes, spaces, emphasis.
+_TAG_TEXT = re.compile(r"SPDX[^0-9A-Za-z\x80-\U0010ffff]+License[^0-9A-Za-z\x80-\U0010ffff]+Identifier"
+                       r"((?:[^\w\r\n(]|_)*)", re.I)
 _TOKEN = re.compile(r"[ \t]*([()]|[0-9A-Za-z][0-9A-Za-z.+:-]*)")
 
 #: How far a licence restricts reuse, by the start of its name; the longest start that fits counts.
@@ -55,6 +57,24 @@ RESTRICTION = {
     "mpl": 0.4, "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.6, "gpl": 0.7, "agpl": 0.8,
     "cc-by-nd": 0.8, "cc-by-nc": 0.9, "reserved": 1.0, "proprietary": 1.0, "licenseref": 1.0,
 }
+#: SPDX identifiers without a hyphen, which tell them from other words only by being listed.
+PLAIN_IDENTIFIERS = frozenset("""
+    0bsd aal abstyles adsl afmparse aladdin amdplpa aml ampas apafml baekmuk bahyph barr beerware blessing
+    borceux caldera catharon cfitsio checkmk clartistic clips cronyx crossword cryptoswift crystalstacker cube
+    curl diffmark doc dotseqn dsdp dtoa dvipdfm egenix entessa epics eudatagrid eurosym fair fbm freeimage fsfap
+    fsful fsfullr fsfullrsd fsfullrwd ftl furuseth fwlw gd giftware gl2ps glide glulxe glwtpl gnuplot gtkbook
+    gutmann haskellreport hdf5 hdparm hidapi hpnd htmltidy icu ijg imagemagick imatix imlib2 innosetup intel ipa
+    isc jam jove jpnic json kastrup kazlib latex2e leptonica lgpllr libpng libtiff loop lsof magaz mailprio
+    makeindex man2html metamail minpack mips miros mit mitnfa mmixware motosoto mpich2 mplus mtll multics mup
+    naumen ncl ncsa netcdf newsletr ngpl ngrep nlpl nokia nosl noweb nrl ntp nunit oar offis ogtsl oml openssl
+    openvision padl pixar pkgconf plexus pnmstitch postgresql ppl psfrag psutils qhull radvd rdisc rscpl ruby
+    saxpath scea schemereport sendmail sgp4 sissl sl sleepycat smlnj smppl snia snprintf sofa softsurfer soundex
+    sunpro swl swrule symlinks tcl termreadkey thirdeye threeparttable tmate tosl tpdl trustedqsl ttwl ttyp0
+    ucar ulem unixcrypt unlicense vim vostrom w3c w3m wsuipa wtfpl wwl wxwindows x11 xerox xfig xinetd xlock
+    xnet xpp xskat xzoom zed zeeff zlib
+""".split())
+#: What a tag says where no licence is stated.
+_NOT_STATED = {"none", "noassertion"}
 #: What an unknown licence counts as, and the most that one with an exception does.
 UNKNOWN, WITH_EXCEPTION = 0.9, 0.5
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
@@ -66,12 +86,17 @@ def restriction(name: str) -> float:
     return RESTRICTION[max(fits, key=len)] if fits else UNKNOWN
 
 
-def read_expression(text: str, place: int = 0) -> tuple[list[str], float] | None:
+def _is_licence(word: str) -> bool:
+    return "-" in word or word.rstrip("+") in PLAIN_IDENTIFIERS or restriction(word) != UNKNOWN
+
+
+def read_expression(text: str, place: int = 0, announced: bool = False) -> tuple[list[str], float] | None:
     """Licence names and restriction of the expression that begins at ``place``, or None if none does.
 
     ``with`` binds closest, then ``and``, then ``or``. Of alternatives the least
     restrictive counts, of joint terms the most restrictive. Words after the
-    expression end it, and an unclosed bracket closes there.
+    expression end it, and an unclosed bracket closes there. Where a colon has
+    ``announced`` the expression, its first name may be one that no list has.
     """
     names: list[str] = []
     values: list[float] = []
@@ -87,7 +112,8 @@ def read_expression(text: str, place: int = 0) -> tuple[list[str], float] | None
         word = token[1].lower().rstrip(".:")
         if operand_next and word == "(":
             waiting.append(word)
-        elif operand_next and word not in _PRECEDENCE and ("-" in word or restriction(word) != UNKNOWN):
+        elif operand_next and word not in _PRECEDENCE and word not in _NOT_STATED and (
+                announced and not names or _is_licence(word)):
             exception = bool(waiting) and waiting[-1] == "with"
             values.append(WITH_EXCEPTION if exception else restriction(word))
             if not exception:
@@ -142,7 +168,7 @@ def scan(text: bytes | None, phrases: tuple[tuple[str, str, bool], ...]) -> dict
     if tagged:
         raw = text.decode("utf-8", "replace")
         for tag in _TAG_TEXT.finditer(raw):
-            if found := read_expression(raw, tag.end()):
+            if found := read_expression(raw, tag.end(), ":" in tag[1]):
                 labels.update(found[0])
                 values.append(found[1])
     return {"n_words": len(words), "n_base": len(starts),

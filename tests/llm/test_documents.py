@@ -103,6 +103,8 @@ def test_overlap_of_odd_tables(odd_docs, no_docs):
     ("GPL-2.0-only WITH Classpath-exception-2.0", ["gpl-2.0-only"], 0.5),
     ("MIT and more", ["mit"], 0.1),
     ("(MIT", ["mit"], 0.1),
+    ("MIT AND OpenSSL", ["mit", "openssl"], 0.9),
+    ("X11 OR (PostgreSQL AND MIT)", ["x11", "postgresql", "mit"], 0.9),
 ])
 def test_expressions(text, names, value):
     assert licenses.read_expression(text) == (names, value)
@@ -120,6 +122,21 @@ def test_notices(spark, odd_docs, no_docs):
     assert licenses.license_notices(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: WTFPL", ["wtfpl"]),
+    ("SPDX-License-Identifier : MIT", ["mit"]),
+    ('{"SPDX-License-Identifier": "NCSA OR Ruby"}', ["ncsa", "ruby"]),
+    ("**SPDX-License-Identifier:** (MIT AND OpenSSL)", ["mit", "openssl"]),
+    ("SPDX-License-Identifier: Housemade", ["housemade"]),  # a made-up licence
+    ("SPDX-License-Identifier:\nint x;", []),
+    ("SPDX-License-Identifier: NONE", []),
+    ("The SPDX-License-Identifier tag names a licence", []),
+])
+def test_tags(text, labels):
+    phrases = ((licenses.TAG, licenses.TAG, False),)
+    assert licenses.scan(text.encode(), phrases)["labels"] == labels
+
+
 # quality
 
 def test_repetition_equals_brute_force():
