@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.durable import settled
+from eventide.llm.durable import new_folder, settled
 from eventide.llm.words import space_words
 
 HASH_SEED = 42
@@ -121,15 +121,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """The rows, with all their columns, of one document per group of near-duplicates: the one of smallest id.
 
-    Of rows that share that id one stays. Rows without an id cannot be told apart
-    by it, so they all stay.
+    Of rows that share that id one stays, and of a group without any id one row.
+    The rows are written with a number each before the search, so that a row is
+    the same one whenever it is read.
     """
-    found = settled(near_duplicates(docs, id_col, text_col, shingle).where("doc_id is not null"))
-    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(dropped, id_col, "left_anti").select(docs.columns)
-    repeated = settled(found.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count()
-                       .where("count > 1").select(id_col))
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))
+    folder = new_folder(docs.sparkSession, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = docs.sparkSession.read.parquet(folder)
+    mark = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    found = near_duplicates(numbered.select(mark.alias("mark"), F.col(text_col).alias("text")), "mark", "text", shingle)
+    first = found.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("__row"))
+    return numbered.join(first, "__row", "left_semi").select(docs.columns)

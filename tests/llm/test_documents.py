@@ -53,6 +53,14 @@ def test_near_duplicates_of_odd_texts(odd_docs, no_docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 6, 8]
 
 
+def test_one_of_each_group_stays_without_ids(spark):
+    draw = random.Random(10)
+    first, second = (" ".join(invented(draw, 50)) for _ in range(2))
+    rows = [(None, first, 1), (None, first, 2), (None, second, 3), (7, second, 4), (5, second, 5), (None, None, 6), (None, "", 7)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == sorted([("", None), (first, None), (second, 5)])
+
+
 # benchmark passages
 
 @pytest.mark.parametrize("block_chars", [10 ** 9, 200])
