@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.keeping import keep_texts
@@ -23,6 +23,8 @@ from eventide.llm.words import plain_words
 
 #: Texts that go into one language's dictionary, and the characters taken of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 64, 3_000
+#: Pieces of a longer text that those characters come from, from its beginning to its end.
+SAMPLE_PIECES = 10
 #: Bytes of text compressed at once.
 PIECE = 4_096
 LEVEL = 6
@@ -33,20 +35,29 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def _spread(text: Column, chars: int) -> Column:
+    """The whole text, or of a longer one about ``chars`` characters in pieces at even distances."""
+    size = max(1, chars // SAMPLE_PIECES)
+    room = F.length(text) - size
+    pieces = [F.substring(text, (room * (place / (SAMPLE_PIECES - 1))).cast("int") + 1, F.lit(size))
+              for place in range(SAMPLE_PIECES)]
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Raw dictionary content for each language of a labelled table, the most frequent language first.
 
     A bounded sample: rows are dealt by their text's hash into ``sample_texts``
-    groups per language, and the text of lowest hash in each gives its first
-    ``sample_chars`` characters. Rows without text or language are left out.
+    groups per language, and the text of lowest hash in each gives
+    ``sample_chars`` characters, spread over its whole length. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")) \
         .where("lang is not null and length(text) > 0").withColumn("mark", F.xxhash64("text"))
     chosen = rows.groupBy("lang", F.pmod("mark", F.lit(sample_texts)).alias("deal")).agg(
         F.min("mark").alias("mark"), F.count("*").alias("n")).collect()
     texts = rows.where(F.col("mark").isin([row.mark for row in chosen])).groupBy("lang", "mark").agg(
-        F.first(F.substring("text", 1, sample_chars)).alias("text")).collect()
+        F.first(_spread(F.col("text"), sample_chars)).alias("text")).collect()
     sizes: Counter[str] = Counter()
     for row in chosen:
         sizes[row.lang] += row.n

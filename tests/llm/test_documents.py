@@ -221,6 +221,14 @@ def test_language_of_held_out_texts(spark, sf001, odd_docs, no_docs):
     assert language_id.learn_dictionaries(odd_docs) == {}
 
 
+def test_dictionaries_hold_all_parts_of_long_texts(spark):
+    text = " ".join(["notice"] * 1_000 + ["wort"] * 2_000 + ["ende"])  # a made-up opening in another language
+    learnt = language_id.learn_dictionaries(spark.createDataFrame([(text, "de"), ("kurzer text", "xx")], "text string, lang string"))
+    assert learnt["de"].count(b"wort") > learnt["de"].count(b"notice") > 0
+    assert learnt["de"].endswith(b"wort ende") and len(learnt["de"]) < 3_100
+    assert learnt["xx"] == b"kurzer text"
+
+
 # shards
 
 def test_shards_are_even_although_one_value_is_frequent(spark, odd_docs, no_docs):
