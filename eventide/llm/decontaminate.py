@@ -81,18 +81,40 @@ def count_words(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return docs.select("text").mapInArrow(per_batch, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items with any word, in blocks of bounded size that arrive one after the other."""
-    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col).cast("string"))
+def _parts(words: list[bytes], window: int, most: int) -> Iterator[list[bytes]]:
+    """An item in parts of at most ``most`` characters, or one window if that is longer; each window is in one part."""
+    begin, held = 0, 0
+    for end, word in enumerate(words, 1):
+        held += len(word.decode()) + 1
+        if held > most and end - begin > window:
+            yield words[begin:end - 1]
+            begin = end - window
+            held = sum(len(w.decode()) + 1 for w in words[begin:end])
+    if words:
+        yield words[begin:]
+
+
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int,
+            block_chars: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The items with any word, long ones in parts, in blocks of bounded size that arrive one after the other."""
+    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"),
+                             F.col(text_col).cast("string").alias("text"))
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = [(name, b" ".join(part)) for name, text in zip(batch["name"].to_pylist(), batch["text"].cast(pa.binary()))
+                   for part in _parts(plain_words(text.as_py()), window, block_chars)]
+            yield pa.record_batch({"name": pa.array([name for name, _ in cut], pa.string()),
+                                   "part": pa.array([part for _, part in cut], pa.binary())})
+
     block, held = [], 0
-    for name, text in items.where(F.col(text_col).isNotNull()).distinct().toLocalIterator():
-        words = plain_words(text.encode())
-        if words:
-            block.append((name, words))
-            held += len(text)
-        if held >= block_chars:
+    for name, part in items.mapInArrow(per_batch, "name string, part binary").distinct().toLocalIterator():
+        size = len(part.decode()) + 1
+        if block and held + size > block_chars:
             yield block
             block, held = [], 0
+        block.append((name, bytes(part).split()))
+        held += size
     if block:
         yield block
 
@@ -102,7 +124,7 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, window: int, text_col: str,
     """One broadcast ``WindowIndex`` per block of the benchmark, none for a benchmark without words."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    for block in _blocks(benchmark, item_id_col, item_text_col, block_chars):
+    for block in _blocks(benchmark, item_id_col, item_text_col, window, block_chars):
         vocabulary = context.broadcast({word for _, words in block for word in words})
         counts = {bytes(row.word): row.n for row in count_words(texts, vocabulary).toLocalIterator()}
         yield context.broadcast(WindowIndex(block, counts, window))

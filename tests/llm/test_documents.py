@@ -93,6 +93,17 @@ def test_overlap_equals_brute_force(spark, block_chars):
         assert (got.n_words, {i for h in got.hits for i in range(h.start, h.end)}, got.items) == (len(words), hit, sorted(names))
 
 
+def test_long_items_are_cut_without_losing_windows(spark):
+    words = invented(random.Random(11), 500)
+    benchmark = spark.createDataFrame([("long", " ".join(words)), ("short", "a b"), ("none", ".")], "item_id string, text string")
+    blocks = list(decontaminate._blocks(benchmark, "item_id", "text", window=10, block_chars=400))
+    assert all(sum(len(w) + 1 for _, part in block for w in part) <= 400 for block in blocks)
+    parts = [part for block in blocks for name, part in block if name == "long"]
+    found = sorted(" ".join(w.decode() for w in part[i:i + 10]) for part in parts for i in range(len(part) - 9))
+    assert found == sorted(" ".join(words[i:i + 10]) for i in range(491))
+    assert [part for block in blocks for name, part in block if name != "long"] == [[b"a", b"b"]]
+
+
 def test_overlap_of_odd_tables(odd_docs, no_docs):
     benchmark = odd_docs.selectExpr("doc_id as item_id", "text")
     assert decontaminate.benchmark_overlap(odd_docs, benchmark).count() == odd_docs.count()
