@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_bpe, decontaminate, fertility, kd_shards, language_id, licenses, records, simhash, toxicity, url_filter
-from eventide.llm.durable import new_folder
+from eventide.llm import byte_bpe, decontaminate, fertility, kd_shards, language_id, licenses, minhash, records, simhash, toxicity, url_filter, vector_codes
+from eventide.llm.durable import new_folder, settled
 from eventide.sources.tables import read_table
 
 #: A byte-level vocabulary for many languages.
@@ -102,3 +104,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the address of every page."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 byte-sized codes, its error, and the error of all embeddings with its label."""
+    rows = vector_codes.usable(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    codebooks = vector_codes.train_codebooks(rows)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = settled(vector_codes.encode_vectors(rows, codebooks))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs, and whether it is the one to keep."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
