@@ -4,12 +4,15 @@ A text is the set of its distinct word shingles. Bands of its MinHash samples pu
 similar texts into common buckets. The samples are also folded into a bitmap that
 holds the parity of how often each bit was hit: equal samples cancel out, so the
 bits in which two bitmaps differ tell how many samples differ, most precisely where
-few do. Candidates that pass this test are confirmed on their full sets.
-
-A bucket is not paired out. Its texts are first compared with two of it: the one
-with most copies and the one of smallest number. Only texts that these do not bring
-into one group are then compared with the rest of the bucket, so a large group of
-near copies costs one comparison for each copy, and no link between groups is lost.
+few do. A second bitmap holds the parities of the whole set. Two sets differ in at
+least as many shingles as their bitmaps do in bits, so it never refuses a true link.
+Candidates that pass both tests are confirmed on their full sets.
+
+A bucket is not paired out. Its texts are first compared with two of them, one of which
+is the one with most copies. While many stay apart from the bucket's main group, a few
+of those are compared with all others, round after round, so a large group of near
+copies costs a few comparisons for each copy. The few texts that are apart at last are
+compared with the whole bucket, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +32,15 @@ from eventide.llm.words import space_words
 
 #: Texts at the least similarity miss all common buckets with a probability of (1 - 0.8 ** BAND_SIZE) ** BANDS, about 1e-7.
 BANDS, BAND_SIZE = 40, 5
-#: 64-bit words of the parity bitmap.
-SKETCH_WORDS = 8
+#: 64-bit words of the parity bitmaps of a text's samples and of its whole set.
+SKETCH_WORDS, SET_WORDS = 8, 16
 #: Differing bits that two sketches of texts at the least similarity exceed with a probability below 1e-6.
 #: They differ in 69 bits on average, with a standard deviation of 9.
 MOST_BITS = 120
+#: Texts of a bucket that all others are compared with in one round.
+PIVOTS = 8
+#: Comparisons within a bucket that one task makes; a bucket with more is shared out.
+TASK_PAIRS = 4_000_000
 #: Shingles that meet all hash functions at once.
 CHUNK = 2048
 
@@ -70,21 +78,27 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _parities(places: np.ndarray, texts: np.ndarray, n_texts: int, words: int) -> np.ndarray:
+    """For each text, a bitmap of ``words`` words: a bit is set if an odd number of its hashes fall on it."""
+    bits = 64 * words
+    hits = np.bincount((places % np.uint64(bits)).astype(np.int64) + texts * bits, minlength=n_texts * bits)
+    return np.packbits((hits & 1).astype(np.uint8).reshape(-1, bits), axis=1, bitorder="little").view("<u8")
+
+
 def odd_sketches(lowest: np.ndarray) -> np.ndarray:
-    """The parity bitmap of each text's samples, as ``SKETCH_WORDS`` words."""
-    bits = 64 * SKETCH_WORDS
+    """The parity bitmap of each text's samples."""
     mixed = (lowest ^ (lowest >> np.uint64(31))) * _PLACES
-    places = (mixed >> np.uint64(40)).astype(np.int64) % bits + np.arange(len(lowest))[:, None] * bits
-    odd = np.bincount(places.ravel(), minlength=len(lowest) * bits) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, bits), axis=1, bitorder="little").view("<u8")
+    return _parities((mixed >> np.uint64(40)).ravel(), np.repeat(np.arange(len(lowest)), _SAMPLES), len(lowest), SKETCH_WORDS)
 
 
-def text_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 2) -> DataFrame:
-    """``doc_id, node, n_shingles, keys, sketch, shingles``, one row per input row.
+def _named_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, text, node``: a text's node is a hash of it, so it is the same whenever the text is read."""
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
 
-    ``node`` is a hash of the whole set, null if it is empty. Equal sets have equal nodes.
-    """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+def text_sketches(texts: DataFrame, shingle: int = 2) -> DataFrame:
+    """``doc_id, node, n_shingles, keys, sketch, parities`` for each row of ``doc_id, text, node``; texts without words have no node."""
 
     def lists(values: np.ndarray) -> pa.Array:
         flat = pa.array(np.ascontiguousarray(values).view("<i8").ravel())
@@ -94,73 +108,111 @@ def text_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 sets = [shingle_set(space_words(t.as_py()), shingle) for t in part["text"].cast(pa.binary())]
-                lowest = np.stack([samples(s) for s in sets])
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view("<i8")
-                yield pa.record_batch({
-                    "doc_id": part["doc_id"], "node": pa.array(nodes, mask=ends[1:] == ends[:-1]),
-                    "n_shingles": pa.array(np.diff(ends).astype(np.int64)), "keys": lists(band_keys(lowest)),
-                    "sketch": lists(odd_sketches(lowest)),
-                    "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view("<i8")))})
+                lowest, sizes = np.stack([samples(s) for s in sets]), pa.array(list(map(len, sets)), pa.int64())
+                node = pc.if_else(pc.greater(sizes, 0), part["node"], pa.scalar(None, pa.int64()))
+                owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+                yield pa.record_batch({"doc_id": part["doc_id"], "node": node, "n_shingles": sizes,
+                                       "keys": lists(band_keys(lowest)), "sketch": lists(odd_sketches(lowest)),
+                                       "parities": lists(_parities(np.concatenate(sets), owners, len(sets), SET_WORDS))})
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(per_batch, f"doc_id {id_type}, node long, n_shingles long, keys array<long>, sketch array<long>, "
+                                       "parities array<long>")
+
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(per_batch, f"doc_id {id_type}, node long, n_shingles long, keys array<long>, "
-                                      "sketch array<long>, shingles array<long>")
+def _looks(known: DataFrame, node: str, side: str) -> DataFrame:
+    """Sizes and bitmaps of each node, word by word, in columns that begin with ``side``."""
+    words = [(name, i) for name, n in (("parities", SET_WORDS), ("sketch", SKETCH_WORDS)) for i in range(n)]
+    return known.select(F.col("node").alias(node), F.col("look.n_shingles").alias(f"{side}_size"),
+                        *(F.col(f"look.{name}")[i].alias(f"{side}_{name}_{i}") for name, i in words))
 
 
-def _may_link(left: str, right: str, percent: int) -> Column:
-    """Whether the sizes and sketches of two texts allow a link; the texts are structs of ``n_shingles`` and ``sketch``."""
-    bits = " + ".join(f"bit_count({left}.sketch[{i}] ^ {right}.sketch[{i}])" for i in range(SKETCH_WORDS))
-    return F.expr(f"100 * least({left}.n_shingles, {right}.n_shingles) >= {percent} * greatest({left}.n_shingles, {right}.n_shingles)"
-                  f" and {bits} <= {MOST_BITS}")
+def _may_link(percent: int) -> Column:
+    """Whether the looks ``a`` and ``b`` of two texts allow a link. A few words of the bitmaps refuse most pairs."""
 
+    def differing(name: str, words: int) -> str:
+        return "(" + " + ".join(f"bit_count(a_{name}_{i} ^ b_{name}_{i})" for i in range(words)) + ")"
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``left``, ``right``) whose sets share at least ``percent`` of their union.
+    most = f"{100 - percent} * (a_size + b_size)"
+    return F.expr(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)"
+                  f" and {100 + percent} * {differing('parities', SET_WORDS // 4)} <= {most}"
+                  f" and {100 + percent} * {differing('parities', SET_WORDS)} <= {most}"
+                  f" and {differing('sketch', SKETCH_WORDS)} <= {MOST_BITS}")
 
-    The side with few partners comes first, so that a set with many partners is
-    never copied for each of them.
+
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """The rows of ``pairs`` (nodes ``left`` and ``right``) whose full sets share at least ``percent`` of their union.
+
+    Only the texts in pairs are read out. The side with few partners comes first, so
+    that a set with many partners is not copied for each of them.
     """
-    named = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-    needed = sets.join(named, "node", "left_semi").select("node", "shingles").dropDuplicates(["node"])
-    with_right = pairs.join(needed.select(F.col("node").alias("right"), F.col("shingles").alias("b")), "right")
+    folder = new_folder(pairs.sparkSession, "paired-texts")
+    pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct().write.parquet(folder)
+    paired = pairs.sparkSession.read.parquet(folder)  # so that Spark knows its size before it plans the join
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                sets = [shingle_set(space_words(t.as_py()), shingle).view("<i8") for t in part["text"].cast(pa.binary())]
+                yield pa.record_batch({"node": part["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+    sets = texts.select("node", "text").join(paired, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")) \
+        .mapInArrow(per_batch, "node long, shingles array<long>")
+    with_right = pairs.join(sets.select(F.col("node").alias("right"), F.col("shingles").alias("b")), "right")
     common = F.size(F.array_intersect("a", "b"))
-    return with_right.join(needed.select(F.col("node").alias("left"), F.col("shingles").alias("a")), "left").where(
+    return with_right.join(sets.select(F.col("node").alias("left"), F.col("shingles").alias("a")), "left").where(
         100 * common >= percent * (F.size("a") + F.size("b") - common)).select("left", "right")
 
 
-def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
-    """``left, right``: links between distinct sets, enough to connect all that similar pairs connect.
+def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shingle: int = 2) -> DataFrame:
+    """``left, right``: links between the nodes of ``text_sketches``, enough to connect all that similar pairs connect.
 
-    ``sets`` has the columns of ``text_sets`` and is read several times.
+    Both tables are read several times.
     """
-    texts = settled(sets.where("node is not null").groupBy("node").agg(
-        F.count("*").alias("copies"), F.first(F.struct("n_shingles", "sketch")).alias("text"), F.first("keys").alias("keys")))
-    places = texts.select("node", "copies", F.explode("keys").alias("key"))
+    known = settled(sketches.where("node is not null").groupBy("node").agg(
+        F.count("*").alias("copies"), F.first(F.struct("n_shingles", "sketch", "parities")).alias("look"), F.first("keys").alias("keys")))
+    places = known.select("node", "copies", F.explode("keys").alias("key"))
     buckets = places.groupBy("key").agg(F.max(F.struct("copies", "node")).alias("most"), F.min("node").alias("low"),
-                                        F.max("node").alias("high")).where("low < high").select("key", "most.node", "low")
-    crowded = settled(places.drop("copies").join(buckets.withColumnRenamed("node", "most"), "key"))
-    looks = texts.select("node", "text")
-
-    def tested(pairs: DataFrame) -> DataFrame:
-        """The distinct pairs that sizes and sketches allow."""
-        return (pairs.distinct().join(looks.select(F.col("node").alias("right"), F.col("text").alias("b")), "right")
-                .join(looks.select(F.col("node").alias("left"), F.col("text").alias("a")), "left")
-                .where(_may_link("a", "b", percent)).select("left", "right"))
-
-    to_centres = crowded.select(F.explode(F.array("most", "low")).alias("left"), F.col("node").alias("right")).where("left != right")
-    first = settled(confirmed(tested(to_centres), sets, percent))
-    groups = connected_components(first, "left", "right")
-    placed = crowded.join(groups, "node", "left").select(
-        "key", "node", "most", F.coalesce("component", "node").alias("its"))
-    centres = groups.select(F.col("node").alias("most"), F.col("component").alias("theirs"))
-    placed = settled(placed.join(centres, "most", "left").select(
-        "key", "node", "its", (F.col("its") != F.coalesce("theirs", "most")).alias("apart")).join(looks, "node"))
-    alone = placed.where("apart").select("key", F.col("node").alias("left"), F.col("its").alias("from"), F.col("text").alias("a"))
-    rest = placed.select("key", F.col("node").alias("right"), "its", "apart", F.col("text").alias("b"))
-    second = alone.join(rest, "key").where((F.col("from") != F.col("its")) & (~F.col("apart") | (F.col("left") < F.col("right")))
-                                           & _may_link("a", "b", percent)).select("left", "right").distinct()
-    return first.unionByName(confirmed(settled(second), sets, percent))
+                                        F.max("node").alias("high")).where("low < high")
+    crowded = settled(places.join(buckets.select("key", F.col("most.node").alias("centre"), "low"), "key").drop("copies"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        """The links among pairs of nodes, after a look at their sizes and sketches."""
+        likely = (pairs.where("left != right").select("left", "right").distinct()
+                  .join(_looks(known, "right", "b"), "right").join(_looks(known, "left", "a"), "left")
+                  .where(_may_link(percent)).select("left", "right"))
+        return settled(confirmed(settled(likely), texts, percent, shingle))
+
+    links = confirm(crowded.select(F.explode(F.array("centre", "low")).alias("left"), F.col("node").alias("right")))
+    crowded = crowded.drop("low")
+    while True:
+        groups = connected_components(links, "left", "right")
+        centres = groups.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+        placed = crowded.join(groups, "node", "left").join(centres, "centre", "left").select(
+            "key", "node", "centre", F.coalesce("component", "node").alias("its"), F.coalesce("main", "centre").alias("main"))
+        placed = placed.withColumn("apart", F.col("its") != F.col("main"))
+        pivots = [F.min(F.when(F.col("apart"), F.struct(F.xxhash64("node", F.lit(i)).alias("h"), "node", "its"))) for i in range(PIVOTS)]
+        mixed = settled(placed.groupBy("key").agg(F.count_if("apart").alias("n_apart"), F.count("*").alias("n"), F.array(*pivots).alias("pivots"))
+                        .where("n_apart > 0"))
+        crowded = settled(placed.join(mixed.select("key"), "key").select("key", "node", "centre", "its", "apart"))
+        n_pairs, n_rows = mixed.agg(F.sum(F.col("n_apart") * F.col("n")), F.sum("n")).first()
+        if (n_pairs or 0) <= PIVOTS * (n_rows or 0):
+            break
+        chosen = mixed.where(F.col("n_apart") > PIVOTS).select("key", F.explode(F.array_distinct("pivots")).alias("pivot"))
+        found = confirm(crowded.join(chosen, "key").where("its != pivot.its").select(F.col("pivot.node").alias("left"), F.col("node").alias("right")))
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+
+    shares = mixed.select("key", F.ceil(F.col("n_apart") * F.col("n") / TASK_PAIRS).alias("shares"))
+    rest = crowded.join(shares, "key")
+    alone = rest.where("apart").select("key", F.col("node").alias("left"), F.col("its").alias("from"),
+                                       F.pmod(F.xxhash64("node"), "shares").alias("share")).join(_looks(known, "left", "a"), "left")
+    others = rest.select("key", F.col("node").alias("right"), "its", "apart", "shares").join(_looks(known, "right", "b"), "right") \
+        .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    last = alone.join(others, ["key", "share"]).where(
+        (F.col("from") != F.col("its")) & (~F.col("apart") | (F.col("left") < F.col("right"))) & _may_link(percent))
+    return links.unionByName(confirmed(settled(last.select("left", "right").distinct()), texts, percent, shingle))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 2,
@@ -175,13 +227,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if percent < 80:
         raise ValueError("the bands find similarities of 80 percent and more")
-    folder = new_folder(docs.sparkSession, "text-sets")
-    text_sets(docs, id_col, text_col, shingle).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
-    groups = connected_components(similar_links(sets, percent), "left", "right")
-    first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    texts = _named_texts(docs, id_col, text_col)
+    folder = new_folder(docs.sparkSession, "text-sketches")
+    text_sketches(texts, shingle).write.parquet(folder)
+    sketches = docs.sparkSession.read.parquet(folder)
+    groups = connected_components(similar_links(sketches, texts, percent, shingle), "left", "right")
+    first = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     placed = settled(first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = placed.join(smallest, "component").select("node", "component_id")
-    return sets.select("doc_id", "node", "n_shingles").join(ids, "node", "left").select(
+    return sketches.select("doc_id", "node", "n_shingles").join(ids, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
