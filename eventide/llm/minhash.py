@@ -176,14 +176,11 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shin
                                         F.max("node").alias("high")).where("low < high")
     crowded = settled(places.join(buckets.select("key", F.col("most.node").alias("centre"), "low"), "key").drop("copies"))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """The links among pairs of nodes, after a look at their sizes and sketches."""
-        likely = (pairs.where("left != right").select("left", "right").distinct()
-                  .join(_looks(known, "right", "b"), "right").join(_looks(known, "left", "a"), "left")
-                  .where(_may_link(percent)).select("left", "right"))
-        return settled(confirmed(settled(likely), texts, percent, shingle))
-
-    links = confirm(crowded.select(F.explode(F.array("centre", "low")).alias("left"), F.col("node").alias("right")))
+    def confirm(likely: DataFrame) -> DataFrame:
+        return settled(confirmed(settled(likely.where(_may_link(percent)).select("left", "right").distinct()), texts, percent, shingle))
+
+    to_centres = crowded.select(F.explode(F.array("centre", "low")).alias("left"), F.col("node").alias("right"))
+    links = confirm(to_centres.where("left != right").distinct().join(_looks(known, "right", "b"), "right").join(_looks(known, "left", "a"), "left"))
     crowded = crowded.drop("low")
     while True:
         groups = connected_components(links, "left", "right")
@@ -199,7 +196,9 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shin
         if (n_pairs or 0) <= PIVOTS * (n_rows or 0):
             break
         chosen = mixed.where(F.col("n_apart") > PIVOTS).select("key", F.explode(F.array_distinct("pivots")).alias("pivot"))
-        found = confirm(crowded.join(chosen, "key").where("its != pivot.its").select(F.col("pivot.node").alias("left"), F.col("node").alias("right")))
+        chosen = chosen.select("key", F.col("pivot.node").alias("left"), F.col("pivot.its").alias("from")).join(_looks(known, "left", "a"), "left")
+        others = crowded.withColumnRenamed("node", "right").join(_looks(known, "right", "b"), "right")
+        found = confirm(chosen.join(others, "key").where(F.col("from") != F.col("its")))
         if found.isEmpty():
             break
         links = links.unionByName(found)
@@ -211,8 +210,8 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shin
     others = rest.select("key", F.col("node").alias("right"), "its", "apart", "shares").join(_looks(known, "right", "b"), "right") \
         .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
     last = alone.join(others, ["key", "share"]).where(
-        (F.col("from") != F.col("its")) & (~F.col("apart") | (F.col("left") < F.col("right"))) & _may_link(percent))
-    return links.unionByName(confirmed(settled(last.select("left", "right").distinct()), texts, percent, shingle))
+        (F.col("from") != F.col("its")) & (~F.col("apart") | (F.col("left") < F.col("right"))))
+    return links.unionByName(confirm(last))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 2,
