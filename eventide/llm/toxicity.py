@@ -25,6 +25,8 @@ from eventide.llm.words import plain_words
 SAMPLE_TEXTS, MOST_FEATURES = 20_000, 1_000
 #: Labelled texts that a word must be in, and how far its use must differ between toxic and other texts (z-score).
 LEAST_TEXTS, LEAST_DIFFERENCE = 5, 4.0
+#: Every so many labelled texts are kept from the fit. The cut-off is set on them so that this share of the harmless ones exceeds it.
+HELD_OUT, FALSE_ALARMS = 4, 0.005
 #: Grades above 0 that toxic texts are divided into.
 GRADES = 3
 STEPS, LEARNING_RATE, PENALTY = 400, 0.05, 1e-3
@@ -32,10 +34,11 @@ STEPS, LEARNING_RATE, PENALTY = 400, 0.05, 1e-3
 
 @dataclass
 class SeverityModel:
-    """Word weights shared by all grades, and one threshold below each grade above 0."""
+    """Word weights shared by all grades, one threshold below each grade above 0, and the probability above which a text is toxic."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
+    cut_off: float = 0.5
 
     def above(self, words: list[bytes]) -> np.ndarray:
         """For each grade above 0, the probability of at least that grade."""
@@ -115,7 +118,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  toxic_col: str = "toxic", sample_texts: int = SAMPLE_TEXTS) -> SeverityModel:
     """Learn from texts that are marked as toxic or not.
 
-    At most ``sample_texts`` labels are used, those of lowest hash. Toxic texts get
+    At most ``sample_texts`` labels are used, those of lowest hash. A quarter of them
+    only serves to set the cut-off: one in two hundred of its harmless texts lies above
+    it, or none if it has fewer. Toxic texts get
     a grade from 1 to ``GRADES`` by how much of them is words that toxic texts
     prefer. Labels that are null or have no text are left out. Without both
     kinds of labels the model finds nothing toxic.
@@ -124,8 +129,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         F.col(id_col).alias("id"), (F.col(toxic_col).cast("int") > 0).alias("toxic")
     ).orderBy(F.xxhash64("id"), "toxic").limit(sample_texts)
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .where("text is not null").join(F.broadcast(chosen), "id").select("text", "toxic").persist()
-    differences = _telling_words(sample)
+        .where("text is not null").join(F.broadcast(chosen), "id") \
+        .select("text", "toxic", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(HELD_OUT)) == 0).alias("held_out")).persist()
+    differences = _telling_words(sample.where("not held_out"))
     vocabulary = {word: place for place, word in enumerate(differences)}
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,11 +139,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             split = [plain_words(t.as_py()) for t in batch["text"].cast(pa.binary())]
             known = [Counter(vocabulary[word] for word in words if word in vocabulary) for words in split]
             yield pa.record_batch({
-                "toxic": batch["toxic"], "n_words": pa.array([len(words) for words in split], pa.int64()),
+                "toxic": batch["toxic"], "held_out": batch["held_out"], "n_words": pa.array([len(words) for words in split], pa.int64()),
                 "places": pa.array([list(k) for k in known], pa.list_(pa.int32())),
                 "counts": pa.array([list(k.values()) for k in known], pa.list_(pa.int32()))})
 
-    texts = sample.mapInArrow(per_batch, "toxic boolean, n_words long, places array<int>, counts array<int>") \
+    texts = sample.mapInArrow(per_batch, "toxic boolean, held_out boolean, n_words long, places array<int>, counts array<int>") \
         .where("n_words > 0").collect() if vocabulary else []
     sample.unpersist()
     if not texts:
@@ -148,10 +154,16 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     values = feature(np.array([n for t in texts for n in t.counts], np.int64), n_words[rows])
     toxic = np.array([t.toxic for t in texts])
     amount = np.bincount(rows, values * (np.array(list(differences.values())) > 0)[columns], len(texts))
-    cuts = np.quantile(amount[toxic], np.arange(1, GRADES) / GRADES) if toxic.any() else np.zeros(GRADES - 1)
+    held_out = np.array([t.held_out for t in texts])
+    learnt = toxic & ~held_out
+    cuts = np.quantile(amount[learnt], np.arange(1, GRADES) / GRADES) if learnt.any() else np.zeros(GRADES - 1)
     grades = np.where(toxic, 1 + np.searchsorted(cuts, amount, side="left"), 0)
-    weights, thresholds = fit_ordinal(rows, columns, values, grades, len(vocabulary), GRADES)
-    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds)
+    place, used = np.cumsum(~held_out) - 1, ~held_out[rows]
+    weights, thresholds = fit_ordinal(place[rows[used]], columns[used], values[used], grades[~held_out], len(vocabulary), GRADES)
+    share = _sigmoid(np.bincount(rows, values * weights[columns], len(texts)) - thresholds[0])
+    harmless = np.sort(share[held_out & ~toxic])[::-1]
+    cut_off = min(harmless[int(FALSE_ALARMS * len(harmless))], 0.5) if len(harmless) else 0.5
+    return SeverityModel(dict(zip(vocabulary, weights.tolist())), thresholds, float(cut_off))
 
 
 def toxic_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,7 +171,7 @@ def toxic_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
     ``severity`` is the expected grade, from 0 to the highest one, ``toxic_share``
     the probability of any grade above 0, and a text is rejected if that is above
-    one half. Null, empty and wordless texts have severity 0. Repeated rows stay,
+    the model's cut-off. Null, empty and wordless texts have severity 0. Repeated rows stay,
     other columns are ignored, and an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -169,7 +181,7 @@ def toxic_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
             above = np.array([model.above(plain_words(t.as_py())) for t in batch["text"].cast(pa.binary())])
             above = above.reshape(batch.num_rows, len(model.thresholds))
             yield pa.record_batch({"doc_id": batch["doc_id"], "severity": pa.array(above.sum(axis=1)),
-                                   "toxic_share": pa.array(above[:, 0]), "rejected": pa.array(above[:, 0] > 0.5)})
+                                   "toxic_share": pa.array(above[:, 0]), "rejected": pa.array(above[:, 0] > model.cut_off)})
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(per_batch, f"doc_id {id_type}, severity double, toxic_share double, rejected boolean")
@@ -177,4 +189,4 @@ def toxic_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
 def without_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, that ``toxic_severity`` would not reject."""
-    return keep_texts(docs, lambda: lambda text: model.above(plain_words((text or "").encode()))[0] <= 0.5, text_col)
+    return keep_texts(docs, lambda: lambda text: model.above(plain_words((text or "").encode()))[0] <= model.cut_off, text_col)
