@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which on a cluster is storage that every machine reaches.
 
-    Where the setting is absent, as in a local session, the context's checkpoint
-    folder serves, a new temporary one if it has none.
+    Without the setting, the context's checkpoint folder serves. A local session that
+    has none gets a new temporary one; on a cluster that is an error.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all machines reach")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="eventide-shared-"))
     return (root or context.getCheckpointDir()).rstrip("/")
 

@@ -32,6 +32,8 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 #: A text fails outright below so many words, or above this share of repeated ones in percent.
 LEAST_WORDS, MOST_REPEATED = 20, 30
+#: Texts that a language needs for a band of its own.
+LEAST_TEXTS = 30
 #: Half-width of a band in robust standard deviations, and the least half-width of each measure.
 WIDTH = 3.0
 LEAST_WIDTH = {"chars_per_token": 0.1, "byte_share": 0.05, "token_entropy": 0.15}
@@ -163,14 +165,16 @@ def bands(measures: DataFrame) -> DataFrame:
 
     A text with a language counts in both of its groups. The middle is the median
     of all the group's texts with at least ``LEAST_WORDS`` words, the half-width
-    ``WIDTH`` robust standard deviations of them.
+    ``WIDTH`` robust standard deviations of them. A language with fewer than
+    ``LEAST_TEXTS`` such texts has no band.
     """
     groups = F.array(F.struct(F.lit(False).alias("by_script"), F.col("lang").alias("band")),
                      F.struct(F.lit(True).alias("by_script"), F.col("script").alias("band")))
     long_enough = measures.where(F.col("n_words") >= LEAST_WORDS).select(F.inline(groups), *LEAST_WIDTH) \
         .where("band is not null")
     middle = long_enough.groupBy("by_script", "band").agg(
-        *(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST_WIDTH))
+        F.count("*").alias("n_texts"), *(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in LEAST_WIDTH)) \
+        .where(F.col("by_script") | (F.col("n_texts") >= LEAST_TEXTS)).drop("n_texts")
     spread = long_enough.join(F.broadcast(middle), ["by_script", "band"]).groupBy("by_script", "band").agg(
         *(F.first(f"{m}_mid").alias(f"{m}_mid") for m in LEAST_WIDTH),
         *(F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5, 10_000).alias(f"{m}_dev") for m in LEAST_WIDTH))
@@ -185,16 +189,19 @@ def quality_rules(docs: DataFrame, vocabulary: str, folder: str | None = None, i
 
     ``base_failed`` marks texts with fewer than ``LEAST_WORDS`` words or more than
     ``MOST_REPEATED`` percent of words in repeated windows. A text is kept if it
-    passes that and each measure lies within the band of its group. Null and
-    empty texts fail. A text without a language is judged by the band of all texts
-    in its main script; the only text of a script sets that band itself. Repeated
+    passes that and each measure lies within the band of its language. Null and
+    empty texts fail. A text without a language, or in one that has few texts, is
+    judged by the band of all texts in its main script; the only text of a script sets that band itself. Repeated
     rows stay, other columns are ignored, and an empty table gives an empty result.
     """
     measures = settled(measure_texts(docs, vocabulary, folder, id_col, text_col, lang_col))
-    grouped = measures.withColumns({"by_script": F.col("lang").isNull(), "band": F.coalesce("lang", "script")})
+    found = settled(bands(measures))
+    own = found.where("not by_script").select(F.col("band").alias("lang"), F.lit(True).alias("known"))
+    grouped = measures.join(F.broadcast(own), "lang", "left").withColumn("by_script", F.col("known").isNull()) \
+        .withColumn("band", F.when(F.col("by_script"), F.col("script")).otherwise(F.col("lang")))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     wider = F.sqrt(1 + SHORT_TEXT / F.greatest("n_words", F.lit(1)))
     within = [F.abs(F.col(m) - F.col(f"{m}_mid")) <= wider * F.col(f"{m}_half") for m in LEAST_WIDTH]
-    return grouped.join(F.broadcast(bands(measures)), ["by_script", "band"], "left").select(  # one row per group
+    return grouped.join(F.broadcast(found), ["by_script", "band"], "left").select(  # one row per group
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce(within[0] & within[1] & within[2], F.lit(False))).alias("kept"), "band", *LEAST_WIDTH)

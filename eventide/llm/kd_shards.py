@@ -65,7 +65,8 @@ def kd_shards(items: DataFrame, dimensions: list[str], weight: str, id_col: str
     Give the number of shards, or the bytes that each should reach. ``dimensions``
     are numeric columns, ``weight`` is the column with each item's bytes. Null
     and NaN values lie at the low end of a dimension, and a null weight counts as 0.
-    Items with the same id stay together. Other columns are carried along, and an
+    Items with the same id stay together. Other columns are carried along, but
+    for ones named ``shard`` or ``slot``, which give way. An
     empty table gives an empty result. The number of shards bounds what is broadcast.
     """
     spans = [F.struct(F.min(_number(d)), F.max(_number(d))) for d in dimensions]
@@ -74,7 +75,7 @@ def kd_shards(items: DataFrame, dimensions: list[str], weight: str, id_col: str
     bins = [F.coalesce(F.least(F.lit(BINS - 1), F.floor((_number(d) - low) / ((high - low) or 1) * BINS)), F.lit(0)).cast("int")
             if low is not None else F.lit(0) for d, (low, high) in zip(dimensions, ranges)]
     rows = items.select(
-        F.struct(*items.columns).alias("item"), F.coalesce(F.col(weight), F.lit(0)).cast("long").alias("weight"),
+        F.struct(*(c for c in items.columns if c not in ("shard", "slot"))).alias("item"), F.coalesce(F.col(weight), F.lit(0)).cast("long").alias("weight"),
         F.array(*bins).alias("bins"), F.xxhash64(id_col).alias("hash"), F.lit(0).alias("first"), F.lit(shards).alias("leaves")
     ).withColumn("fine", F.shiftrightunsigned("hash", 64 - FINE_BITS).cast("int"))
     rows = settled(rows)

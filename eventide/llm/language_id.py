@@ -32,8 +32,6 @@ LEVEL = 6
 MARGIN = 0.005
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _spread(text: Column, chars: int) -> Column:
     """The whole text, or of a longer one about ``chars`` characters in pieces at even distances."""
@@ -84,7 +82,7 @@ class Compressors:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of smallest size, and the share by which it beats the next one."""
-        if not text or not self.by_language or not _LETTER.search(text):
+        if not text or not self.by_language or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         plain = _plain(text)
         pieces = [plain[i:i + PIECE] for i in range(0, len(plain), PIECE)]

@@ -126,9 +126,12 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the same one whenever it is read.
     """
     folder = new_folder(docs.sparkSession, "numbered-documents")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
     numbered = docs.sparkSession.read.parquet(folder)
-    mark = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    mark = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.col(number).alias("row"))
     found = near_duplicates(numbered.select(mark.alias("mark"), F.col(text_col).alias("text")), "mark", "text", shingle)
-    first = found.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("__row"))
-    return numbered.join(first, "__row", "left_semi").select(docs.columns)
+    first = found.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(number))
+    return numbered.join(first, number, "left_semi").select(docs.columns)
