@@ -17,7 +17,7 @@ from eventide.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents above the toxicity model's cut-off."""
     model = toxicity.fit_severity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return toxicity.without_toxic(docs, model)
 
