@@ -20,13 +20,13 @@ range it is on time for, aggregating per pane before expanding windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_text
 from eventide.operators.dedupe import drop_copies
 from eventide.operators.ingest import parse_access_log, split_quarantine, validate_behavior
-from eventide.operators.ranking import ranking_report, top_n
+from eventide.operators.ranking import ranking_report, revised_top_n, top_n
 from eventide.operators.scan import Scan, prefix_scan, watermark_before
 from eventide.operators.windows import sliding_range_counts
 from eventide.sources.tables import read_table
@@ -172,14 +172,17 @@ def is_page_request(method, url):
     return (method == "GET") & not_asset
 
 
+def lines_with_watermark(lines: DataFrame) -> DataFrame:
+    """Parsed lines with ``event_ms`` and ``wm_ms``, the watermark that each one met."""
+    good, _ = access_log_rows(lines)
+    return watermark_before(good.withColumn("event_ms", F.unix_millis("ts")), "line_no", "event_ms", PAGE_DELAY_MS)
+
+
 def page_requests_with_watermark(lines: DataFrame) -> DataFrame:
     """Parsed lines with the watermark each met (all parsed lines move it),
     restricted to page requests, with window-end indexes in slide units:
     ``first_end`` .. ``last_end`` is the range the request is still counted in."""
-    good, _ = access_log_rows(lines)
-    timed = good.withColumn("event_ms", F.unix_millis("ts"))
-    timed = watermark_before(timed, "line_no", "event_ms", PAGE_DELAY_MS)
-    req = timed.where(is_page_request(F.col("method"), F.col("url")))
+    req = lines_with_watermark(lines).where(is_page_request(F.col("method"), F.col("url")))
     pane = F.floor(F.col("event_ms") / PAGE_SLIDE_MS)
     per = PAGE_WINDOW_MS // PAGE_SLIDE_MS
     # Counted in the window ending at e while wm < e - 1 + lateness.
@@ -201,6 +204,47 @@ def hot_pages_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("window_end_ms", F.col("rank").cast("int"), "url", "request_count")
 
 
+def closing_lines(timed: DataFrame, windows: DataFrame) -> DataFrame:
+    """``end_idx, line_no``: the line whose event time moved the watermark past each window's end, null if none did."""
+    moves = timed.where(F.col("wm_ms").isNull() | (F.col("event_ms") - PAGE_DELAY_MS > F.col("wm_ms"))).select(
+        (PAGE_DELAY_MS - F.col("event_ms")).alias("earlier"), F.lit(None).cast("long").alias("end_idx"), F.col("line_no").alias("moved_by"))
+    ends = windows.select((1 - F.col("end_idx") * PAGE_SLIDE_MS).alias("earlier"), "end_idx", F.lit(None).cast("long").alias("moved_by"))
+    # From late to early, the last move before a window's end is the first one that reached it.
+    placed = moves.unionByName(ends).withColumn("is_end", F.col("end_idx").isNotNull())
+    found = prefix_scan(placed, ["earlier", "is_end"], [Scan("line_no", "last_before", "moved_by")])
+    return found.where("is_end").select("end_idx", "line_no")
+
+
+def page_revisions(lines: DataFrame) -> DataFrame:
+    """Every ranking of each window: the first when the watermark passes its end, then one for each late request."""
+    req = page_requests_with_watermark(lines)
+    closed = F.coalesce(F.floor((F.col("wm_ms") + 1) / PAGE_SLIDE_MS), F.lit(0))
+    pane = F.floor(F.col("event_ms") / PAGE_SLIDE_MS)
+    counts = sliding_range_counts(req, "url", F.greatest(pane + 1, closed + 1), F.col("last_end"), end_col="end_idx", count_col="on_time")
+    late = req.withColumn("to_end", F.least("last_end", closed)).where("first_end <= to_end") \
+        .select("line_no", "url", F.explode(F.sequence("first_end", "to_end")).alias("end_idx"))
+    earlier = Window.partitionBy("end_idx", "url").orderBy("line_no")
+    changes = late.withColumn("more", F.row_number().over(earlier)).join(counts, ["end_idx", "url"], "left").select(
+        "end_idx", "line_no", "url", (F.coalesce("on_time", F.lit(0)) + F.col("more")).alias("request_count"))
+    first = top_n(counts.withColumnRenamed("on_time", "request_count"), ["end_idx"], [F.col("request_count").desc(), F.col("url")], PAGE_TOP_N)
+    fired = first.join(closing_lines(lines_with_watermark(lines), first.select("end_idx").distinct()), "end_idx").withColumn("revision", F.lit(0))
+    revised = revised_top_n(first, changes, "end_idx", "url", "request_count", "line_no", PAGE_TOP_N)
+    return fired.unionByName(revised).select(
+        (F.col("end_idx") * PAGE_SLIDE_MS).alias("window_end_ms"), "revision", "line_no", F.col("rank").cast("int").alias("rank"),
+        "url", "request_count")
+
+
+def hot_pages_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rankings of the 10-minute windows in the order in which they are printed.
+
+    ``revision`` 0 is the ranking printed when the watermark passes the window's end
+    (``line_no``: the line that moved it; null if the log ends before), and every late
+    request (``line_no``) that still counts gives one revision more. A window that only
+    has late requests begins with revision 1.
+    """
+    return page_revisions(read_table(spark, data_dir, "access_log_lines"))
+
+
 def hot_pages_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests too late for every window they belong to."""
     req = page_requests_with_watermark(read_table(spark, data_dir, "access_log_lines"))
@@ -274,6 +318,19 @@ SELECT window_end_ms, rank::INTEGER AS rank, url, request_count FROM (
   FROM c) WHERE rank <= 3
 """
 
+HOT_PAGES_REVISIONS_SQL = _PAGE_REQUESTS_SQL + """,
+x AS (SELECT line_no, url, (floor(t / 5000)::BIGINT + i) * 5000 AS e, wm FROM q, range(1, 121) AS r(i)),
+late AS (SELECT e, line_no, row_number() OVER (PARTITION BY e ORDER BY line_no) AS revision FROM x
+  WHERE wm >= e - 1 AND wm < e - 1 + 60000),
+fired AS (SELECT e, 0 AS revision, -1 AS upto, (SELECT min(line_no) FROM k WHERE k.t - 1000 >= y.e - 1) AS line_no
+  FROM (SELECT DISTINCT e FROM x WHERE wm IS NULL OR wm < e - 1) AS y
+  UNION ALL SELECT e, revision, line_no, line_no FROM late),
+c AS (SELECT f.e, f.revision, f.line_no, x.url, count(*) AS n FROM fired AS f JOIN x ON x.e = f.e
+  AND (x.wm IS NULL OR x.wm < x.e - 1 OR (x.wm < x.e - 1 + 60000 AND x.line_no <= f.upto)) GROUP BY ALL)
+SELECT e AS window_end_ms, revision::INTEGER AS revision, line_no, rank::INTEGER AS rank, url, n AS request_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY e, revision ORDER BY n DESC, url COLLATE "C") AS rank FROM c) WHERE rank <= 3
+"""
+
 HOT_PAGES_LATE_REQUESTS_SQL = _PAGE_REQUESTS_SQL + """
 SELECT line_no, ip, user_id, t AS event_ms, url FROM q
 WHERE wm >= floor(t / 5000)::BIGINT * 5000 + 600000 - 1 + 60000
