@@ -29,6 +29,8 @@ from eventide.operators.ingest import parse_access_log, split_quarantine, valida
 from eventide.operators.ranking import ranking_report, revised_top_n, top_n
 from eventide.operators.scan import Scan, prefix_scan, watermark_before
 from eventide.operators.windows import sliding_range_counts
+from eventide.operators.visits import visits_with_progress
+from eventide.session import stored
 from eventide.sources.tables import read_table
 
 # Item ranking: window size and slide in seconds, ranks kept.
@@ -43,6 +45,11 @@ PAGE_DELAY_MS = 1_000
 PAGE_LATENESS_MS = 60_000
 PAGE_TOP_N = 3
 
+# Seconds without a click that end a visit.
+VISIT_GAP_S = 3_600
+# Binary logarithm of a visitor sketch's size; 14 gives a standard error below 1 %.
+SKETCH_LOG_SIZE = 14
+
 # URL endings of static assets, which are not page requests (case-sensitive).
 ASSET_SUFFIXES = [".css", ".js", ".png", ".ico"]
 
@@ -147,6 +154,42 @@ def hourly_unique_visitors(user_behavior: DataFrame, rsd: float = 0.01) -> DataF
                       F.count(F.lit(1)).alias("views")))
 
 
+def hourly_summaries(user_behavior: DataFrame) -> DataFrame:
+    """Per hour, the exact number of views and a sketch of the viewing users that other hours' sketches can be merged with."""
+    views = drop_copies(user_behavior.where(F.col("behavior") == "pv").select("arrival_seq", "user_id", "ts"), ["arrival_seq"])
+    return views.groupBy(F.floor(F.col("ts") / 3600).alias("hour")).agg(
+        F.hll_sketch_agg("user_id", F.lit(SKETCH_LOG_SIZE)).alias("users"), F.count(F.lit(1)).alias("views"))
+
+
+def visitor_rollup(summaries: DataFrame) -> DataFrame:
+    """Distinct viewing users, estimated, and views per UTC day and per week from Monday, from hourly summaries alone."""
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int"))
+    periods = F.array(F.struct(F.lit("day").alias("period"), day.alias("period_start")),
+                      F.struct(F.lit("week").alias("period"), F.trunc(day, "week").alias("period_start")))
+    return summaries.select(F.inline(periods), "users", "views").groupBy("period", "period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"), F.sum("views").alias("views"))
+
+
+def visitor_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and weekly visitors, built from stored hourly summaries without reading the clicks again."""
+    return visitor_rollup(stored(hourly_summaries(read_table(spark, data_dir, "user_behavior")), "hourly-visitors"))
+
+
+def session_funnel(user_behavior: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
+    """One row per visit of a user with the furthest stage between view, cart and purchase."""
+    clicks = drop_copies(user_behavior.where(F.col("behavior").isin("pv", "cart", "fav", "buy"))
+                         .select("arrival_seq", "user_id", "behavior", "ts"), ["arrival_seq"])
+    visits = visits_with_progress(clicks, "user_id", "ts", "arrival_seq", "behavior", ["pv", "cart", "buy"], gap_s)
+    stage = F.element_at(F.array(*map(F.lit, ["none", "view", "cart", "buy"])), F.col("reached") + 1)
+    return visits.select(F.col("user").alias("user_id"), F.timestamp_seconds("first").alias("visit_start"),
+                         F.timestamp_seconds("last").alias("visit_end"), F.col("n").alias("clicks"), stage.alias("stage"))
+
+
+def click_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each visit got from view over cart to purchase."""
+    return session_funnel(read_table(spark, data_dir, "user_behavior"))
+
+
 def hourly_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_unique_visitors(read_table(spark, data_dir, "user_behavior"))
 
@@ -342,6 +385,25 @@ SELECT make_timestamp((floor(ts / 3600)::BIGINT * 3600) * 1000000) AS hour_start
 FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
 """
 
+VISITOR_ROLLUP_SQL = """
+WITH v AS (SELECT DISTINCT arrival_seq, user_id, make_timestamp(ts * 1000000)::DATE AS day FROM user_behavior WHERE behavior = 'pv')
+SELECT 'day' AS period, day AS period_start, count(DISTINCT user_id) AS approx_users, count(*) AS views FROM v GROUP BY day
+UNION ALL SELECT 'week', date_trunc('week', day)::DATE, count(DISTINCT user_id), count(*) FROM v GROUP BY 2
+"""
+
+CLICK_SESSION_FUNNEL_SQL = """
+WITH c AS (SELECT DISTINCT arrival_seq, user_id, behavior, ts FROM user_behavior WHERE behavior IN ('pv', 'cart', 'fav', 'buy')),
+g AS (SELECT *, row_number() OVER w AS n, coalesce(ts - lag(ts) OVER w > 3600, true) AS opens FROM c
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, arrival_seq)),
+s AS (SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY n) AS visit FROM g),
+p AS (SELECT *, min(n) FILTER (behavior = 'pv') OVER (PARTITION BY user_id, visit) AS pv FROM s),
+q AS (SELECT *, min(n) FILTER (behavior = 'cart' AND n > pv) OVER (PARTITION BY user_id, visit) AS cart FROM p)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS visit_start, make_timestamp(max(ts) * 1000000) AS visit_end, count(*) AS clicks,
+  CASE WHEN count(*) FILTER (behavior = 'buy' AND n > cart) > 0 THEN 'buy' WHEN any_value(cart) IS NOT NULL THEN 'cart'
+       WHEN any_value(pv) IS NOT NULL THEN 'view' ELSE 'none' END AS stage
+FROM q GROUP BY user_id, visit
+"""
+
 CATEGORY_CONVERSION_SQL = """
 WITH u AS (SELECT category_id, user_id, min(ts) FILTER (behavior = 'pv') AS v, max(ts) FILTER (behavior = 'buy') AS b
   FROM user_behavior WHERE category_id IS NOT NULL AND behavior IN ('pv', 'buy') GROUP BY ALL)
