@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import java_split, java_trim, json_single_value
-from eventide.functions.time import epoch_ms_to_utc_date
+from eventide.functions.time import MS_PER_DAY, epoch_ms_to_utc_date
+from eventide.operators.scan import Scan, prefix_scan
 
 START_TOPIC = "topic_start"
 EVENT_TOPIC = "topic_event"
@@ -187,6 +188,32 @@ def page_objects(logs: DataFrame, body: str = "body") -> DataFrame:
     return obj.select("*", F.from_json(b, _PAGE_SCHEMA).alias("__p"), integer_ts(b).alias("ts_ms"))
 
 
+def page_visits(logs: DataFrame) -> DataFrame:
+    """``mid, page_id, views``: the visits of each device, with the page they start on and their number of page views.
+
+    Equal bodies are one view. A view without an earlier page starts a visit, and the
+    device's following views, by time and then line, belong to it. Device and page
+    have to be texts. Views before a device's first visit are left out.
+    """
+    distinct = logs.groupBy("body").agg(F.min("line_no").alias("line_no"))
+    parsed = distinct.where(json_single_value(F.col("body"))).select(
+        "line_no", integer_ts(F.col("body")).alias("ts_ms"), F.try_parse_json("body").alias("v"))
+
+    def field(path: str) -> Column:
+        """The text at ``path``; null if there is something else."""
+        is_text = F.schema_of_variant(F.try_variant_get("v", path, "variant")) == "STRING"
+        return F.when(is_text, F.try_variant_get("v", path, "string"))
+
+    came_from = F.try_variant_get("v", "$.page.last_page_id", "variant")
+    starts = came_from.isNull() | F.is_variant_null(came_from)
+    views = parsed.select("line_no", "ts_ms", field("$.common.mid").alias("mid"), field("$.page.page_id").alias("page_id"),
+                          starts.alias("starts")).where("ts_ms is not null and mid is not null and page_id is not null")
+    marked = views.withColumn("opened", F.when(F.col("starts"), F.struct("ts_ms", "line_no", "page_id")))
+    placed = prefix_scan(marked, ["ts_ms", "line_no"], [Scan("visit", "max", "opened")], keys=["mid"], block_width=MS_PER_DAY)
+    return placed.where("visit is not null").groupBy("mid", "visit").agg(F.count(F.lit(1)).alias("views")).select(
+        "mid", F.col("visit.page_id").alias("page_id"), "views")
+
+
 def explode_displays(objects: DataFrame) -> DataFrame:
     d = objects.select("line_no", F.element_at(F.col("__p.common"), F.lit("mid")).alias("mid"),
                        F.element_at(F.col("__p.page"), F.lit("page_id")).alias("page_id"),

@@ -116,6 +116,13 @@ def page_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.page_view_stats(L.page_objects(page_logs(spark, data_dir)))
 
 
+def page_visit_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page on which visits start: visits, those that end there, all their views, and the share that ends there."""
+    visits = L.page_visits(page_logs(spark, data_dir)).groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("views") == 1).alias("bounces"), F.sum("views").alias("views"))
+    return visits.withColumn("bounce_rate", F.col("bounces") / F.col("visits"))
+
+
 # --------------------------------------------------------------------------- the same results in SQL
 # Independent DuckDB statements of the results above (DuckDB's JSON functions).
 
@@ -195,3 +202,13 @@ s AS (SELECT DISTINCT json_extract_string(b, '$.mid') AS mid, make_timestamp(jso
   AND regexp_full_match(json_extract_string(b, '$.t'), '[0-9]{{13}}')),
 f AS (SELECT mid, day, min(day) OVER (PARTITION BY mid) AS first_day FROM s)
 SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*) AS devices FROM f GROUP BY ALL"""
+
+PAGE_VISIT_BOUNCES_SQL = f"""WITH v AS (SELECT min(line_no) AS line_no, any_value(ts_ms) AS ts_ms,
+    json_extract_string(body, '$.common.mid') AS mid, json_extract_string(body, '$.page.page_id') AS page_id,
+    coalesce(json_type(body, '$.page.last_page_id'), 'NULL') = 'NULL' AS starts
+  FROM {_PAGE_OBJECTS} WHERE ts_ms IS NOT NULL AND json_type(body, '$.common.mid') = 'VARCHAR'
+  AND json_type(body, '$.page.page_id') = 'VARCHAR' GROUP BY body),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY mid ORDER BY ts_ms, line_no) AS visit FROM v),
+s AS (SELECT arg_min(page_id, (ts_ms, line_no)) AS page_id, count(*) AS views FROM n WHERE visit > 0 GROUP BY mid, visit)
+SELECT page_id, count(*) AS visits, count(*) FILTER (views = 1) AS bounces, sum(views)::BIGINT AS views,
+  count(*) FILTER (views = 1) / count(*) AS bounce_rate FROM s GROUP BY page_id"""

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedupe import drop_copies
+from eventide.operators.nearby import within_range
 from eventide.sources.tables import read_table
 
 # Seconds an order may stay unpaid.
 PAY_LIMIT_S = 900
+# Seconds between a payment and a receipt that belongs to it.
+RECEIPT_LIMIT_S = 30
 
 
 def order_status(created_s: Column, paid_s: Column, limit_s: int = PAY_LIMIT_S) -> Column:
@@ -74,6 +77,34 @@ def payment_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_records(pays, receipts)
 
 
+def partners_in_time(payments: DataFrame, receipts: DataFrame, limit_s: int = RECEIPT_LIMIT_S) -> DataFrame:
+    """Pairs of a payment and a receipt of its transaction at most ``limit_s`` apart, and every record without a partner.
+
+    Takes ``log_no, tx_id, paid_s`` and ``receipt_no, tx_id, received_s``. Null and empty transactions have no partners.
+    """
+    named = F.col("tx_id") != ""
+    pairs = within_range(payments.where(named), receipts.where(named), "tx_id", "paid_s", "received_s", limit_s)
+    columns = ["log_no", "receipt_no", "tx_id", (F.col("received_s") - F.col("paid_s")).alias("delay_s")]
+    alone = (payments.join(pairs.select("log_no"), "log_no", "left_anti").withColumns({"receipt_no": F.lit(None), "received_s": F.lit(None)})
+             .unionByName(receipts.join(pairs.select("receipt_no"), "receipt_no", "left_anti")
+                          .withColumns({"log_no": F.lit(None), "paid_s": F.lit(None)})))
+    return pairs.select(*columns).unionByName(alone.select(*columns))
+
+
+def payments_of(order_log: DataFrame) -> DataFrame:
+    return order_log.where(F.col("action") == "pay").select("log_no", "tx_id", F.col("epoch_s").alias("paid_s"))
+
+
+def receipts_of(receipt_log: DataFrame) -> DataFrame:
+    return receipt_log.select("receipt_no", "tx_id", F.col("epoch_s").alias("received_s"))
+
+
+def payment_receipt_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with the receipts stamped within 30 seconds of them, and the payments and receipts left alone."""
+    return partners_in_time(drop_copies(payments_of(read_table(spark, data_dir, "order_log")), ["log_no"]),
+                            receipts_of(read_table(spark, data_dir, "receipt_log")))
+
+
 # --------------------------------------------------------------------------- the same results in SQL
 
 ORDER_PAYMENT_TIMEOUTS_SQL = f"""SELECT order_id, c AS created_s, p AS paid_s,
@@ -89,3 +120,7 @@ FROM p LEFT JOIN r ON p.tx_id = r.tx_id AND p.tx_id <> '' GROUP BY p.n, p.tx_id
 UNION ALL
 SELECT 'receipt', r.n, r.tx_id, count(p.n), min(p.n)
 FROM r LEFT JOIN p ON p.tx_id = r.tx_id AND r.tx_id <> '' GROUP BY r.n, r.tx_id"""
+
+PAYMENT_RECEIPT_IN_TIME_SQL = f"""WITH p AS (SELECT DISTINCT log_no, tx_id, epoch_s FROM order_log WHERE action = 'pay')
+SELECT p.log_no, r.receipt_no, coalesce(p.tx_id, r.tx_id) AS tx_id, r.epoch_s - p.epoch_s AS delay_s
+FROM p FULL JOIN receipt_log AS r ON p.tx_id = r.tx_id AND p.tx_id <> '' AND r.epoch_s - p.epoch_s BETWEEN -{RECEIPT_LIMIT_S} AND {RECEIPT_LIMIT_S}"""
