@@ -21,8 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.operators.stateful import allow_requests
 from eventide.streaming.jobs import write_batch_idempotent
 
-#: How far arrival times may step back between micro-batches.
-CLOCK_DELAY = "1 millisecond"
+#: How far the clocks of different sensors may lie apart.
+CLOCK_DELAY = "1 minute"
 #: Stands for "no timer" in state.
 NO_TIMER = -1
 
@@ -62,16 +62,18 @@ def _rising(gap_us: int):
     return fold
 
 
-def rising_alerts_stream(readings: DataFrame, out_path: str, checkpoint: str, gap_s: float = 5.0,
+def rising_alerts_stream(readings: DataFrame, out_path: str, checkpoint: str, gap_s: float = 5.0, delay: str = CLOCK_DELAY,
                          trigger: dict | None = None) -> StreamingQuery:
     """Alerts for sensors whose temperature keeps rising for ``gap_s``: ``sensor_id, alert_ts``.
 
     The rules are those of ``operators.stateful.rising_alerts``. A timer fires with
-    the sensor's next reading, or when readings of any sensor show that its time
-    is over. Arrival times must not decrease with ``seq``.
+    the sensor's next reading, or when readings of any sensor are ``delay`` past it. A
+    reading may arrive that much behind the latest one of an earlier micro-batch; Spark
+    drops and counts (``numRowsDroppedByWatermark``) those that come later still.
+    A sensor's arrival times must not decrease with ``seq``.
     """
     valid = (readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature"))
-             .withWatermark("arrival_ts", CLOCK_DELAY)
+             .withWatermark("arrival_ts", delay)
              .select("sensor_id", "seq", "arrival_ts", F.unix_micros("arrival_ts").alias("clock_us"), "temperature"))
     alerts = valid.groupBy("sensor_id").applyInPandasWithState(
         _rising(int(gap_s * 1_000_000)), "sensor_id string, alert_us long", "last double, timer long, seen long",
@@ -101,14 +103,10 @@ def running_count_stream(readings: DataFrame, out_path: str, checkpoint: str,
 
 def _quota(limit: int, period_s: int):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         start, count = state.get if state.exists else (None, 0)
         rows = pd.concat(list(batches)).sort_values(["ts_us", "event_id"])
         allowed, start, count = allow_requests(rows["ts_us"].to_numpy(np.int64), start, count, period_s * 1_000_000, limit)
         state.update((start, count))
-        state.setTimeoutTimestamp(max(start // 1000 + period_s * 1000 + 1, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({"event_id": rows["event_id"], "phone": rows["phone"], "ts_us": rows["ts_us"], "allowed": allowed})
     return fold
 
@@ -117,15 +115,14 @@ def send_quota_stream(events: DataFrame, out_path: str, checkpoint: str, limit:
                       trigger: dict | None = None) -> StreamingQuery:
     """``event_id, phone, event_ts, allowed`` for each request to send a code.
 
-    The rules are those of ``operators.stateful.quota_per_key``. A request that
-    comes a micro-batch late counts in the period that is open by then, and one that
-    comes a whole period late gets no answer. A phone's state goes when its period
-    is over for good.
+    The rules are those of ``operators.stateful.quota_per_key``. A request that comes
+    late counts in the period that is open by then, so every request is answered. To
+    that end each phone keeps its last period, two numbers, for good.
     """
-    sends = (events.withWatermark("event_ts", f"{period_s} seconds").where(F.col("action") == "send")
-             .select("phone", "event_id", "event_ts", F.unix_micros("event_ts").alias("ts_us")))
+    sends = (events.where(F.col("action") == "send")
+             .select("phone", "event_id", F.unix_micros("event_ts").alias("ts_us")))
     decided = sends.groupBy("phone").applyInPandasWithState(
         _quota(limit, period_s), "event_id long, phone string, ts_us long, allowed boolean", "start long, count long",
-        "append", GroupStateTimeout.EventTimeTimeout)
+        "append", GroupStateTimeout.NoTimeout)
     found = decided.select("event_id", "phone", F.timestamp_micros("ts_us").alias("event_ts"), "allowed")
     return start_stream(found, lambda batch, i: write_batch_idempotent(batch, i, out_path), checkpoint, trigger)

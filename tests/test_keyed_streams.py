@@ -1,5 +1,6 @@
 """Streams with keyed state: several micro-batches with a restart in the middle equal the batch jobs."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -78,3 +79,33 @@ def test_late_readings_revise_their_window_or_go_to_the_side(spark, scratch):
     assert [(r["emitted_in_batch"], r["sensor_id"], r["seq"]) for r in rows] == [
         (1, "a", 2), (1, "b", 3), (2, "a", 5), (3, "a", 4)]
     assert [r["seq"] for r in spark.read.parquet(late).collect()] == [8]
+
+
+def in_batches(spark, rows, schema, folder, start):
+    """Feed each list of rows as a micro-batch of its own."""
+    for i, batch in enumerate(rows):
+        spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{folder}/source/{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{folder}/source")
+        start(stream).awaitTermination()
+
+
+def test_a_sensor_with_a_slow_clock_keeps_its_alerts(spark, scratch):
+    """Made-up readings: the clock of b is two seconds behind that of a, and each sensor comes in micro-batches of its own."""
+    schema = "seq long, sensor_id string, arrival_ts timestamp, temperature double"
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    batches = [[(2 * i + (s == "b"), s, at + dt.timedelta(seconds=3 * i - 2 * (s == "b")), float(i))] for i in range(8) for s in "ab"]
+    flush = [(99, "c", at + dt.timedelta(days=1), 0.0)]
+    in_batches(spark, [*batches, flush], schema, scratch, lambda s: keyed.rising_alerts_stream(
+        s, f"{scratch}/out", f"{scratch}/state", trigger={"availableNow": True}))
+    want = rising_alerts(spark.createDataFrame([row for batch in batches for row in batch], schema), "sensor_id", "seq", "arrival_ts", "temperature")
+    same(spark.read.parquet(f"{scratch}/out").drop("batch"), want)
+
+
+def test_a_request_that_comes_days_late_is_answered(spark, scratch):
+    """Made-up requests of one phone."""
+    schema = "event_id long, phone string, event_ts timestamp, action string"
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    days = [0, 5, 6, 1]
+    in_batches(spark, [[(i, "1", at + dt.timedelta(days=day), "send")] for i, day in enumerate(days)], schema, scratch,
+               lambda s: keyed.send_quota_stream(s, f"{scratch}/out", f"{scratch}/state", trigger={"availableNow": True}))
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 1, 2, 3]
