@@ -3,7 +3,9 @@
 The split patterns of byte-level vocabularies never join a space that a visible
 character follows to the text before it. A text can therefore be cut there, and
 its encoding is the encodings of its pieces in a row. Most pieces are words that
-come again and again, so their results are looked up instead of made anew.
+come again and again, so their results are looked up instead of made anew. Most distinct
+pieces, though, come only once. A piece is therefore remembered when it is seen for
+the second time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Callable
 LONGEST_KEPT = 48
 #: Pieces remembered by each worker process unless told otherwise, about 250 bytes apiece.
 MOST_KEPT = 400_000
+#: Pieces noted as seen once, about 60 bytes apiece, for each one that may be remembered.
+SEEN_PER_KEPT = 2
 
 _SPACE_RUN = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -40,12 +44,13 @@ class PieceEncoder:
 
 
 class _Known(dict):
-    """What pieces that follow a space gave; emptied when it is full."""
+    """What pieces that follow a space gave, from their second sighting on; emptied when it is full."""
 
     def __init__(self, encode: Callable[[str], bytes], most_kept: int):
         super().__init__()
         self.encode = encode
         self.most_kept = most_kept
+        self.seen: set[int] = set()
         self.marks: dict[str, bytes] = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
@@ -54,7 +59,13 @@ class _Known(dict):
         else:
             made = self.encode(" " + piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= self.most_kept:
-                self.clear()
-            self[piece] = made
+            mark = hash(piece)
+            if mark in self.seen:
+                if len(self) >= self.most_kept:
+                    self.clear()
+                self[piece] = made
+            else:
+                if len(self.seen) >= SEEN_PER_KEPT * self.most_kept:
+                    self.seen.clear()
+                self.seen.add(mark)
         return made
