@@ -9,10 +9,9 @@ least as many shingles as their bitmaps do in bits, so it never refuses a true l
 Candidates that pass both tests are confirmed on their full sets.
 
 A bucket is not paired out. Its texts are first compared with two of them, one of which
-is the one with most copies. While many stay apart from the bucket's main group, a few
-of those are compared with all others, round after round, so a large group of near
-copies costs a few comparisons for each copy. The few texts that are apart at last are
-compared with the whole bucket, so no link between groups is lost.
+is the one with most copies. Only texts that stay apart from the bucket's main group are
+then compared with the whole bucket, so no link between groups is lost. Where that would
+be too many, a few of them are compared with all others first, round after round.
 """
 
 from __future__ import annotations
@@ -39,6 +38,8 @@ SKETCH_WORDS, SET_WORDS = 8, 16
 MOST_BITS = 120
 #: Texts of a bucket that all others are compared with in one round.
 PIVOTS = 8
+#: Texts that each text of a mixed bucket may be compared with at last, on average; with more, pivots come first.
+MOST_COMPARED = 1_000
 #: Comparisons within a bucket that one task makes; a bucket with more is shared out.
 TASK_PAIRS = 4_000_000
 #: Shingles that meet all hash functions at once.
@@ -179,8 +180,9 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shin
     def confirm(likely: DataFrame) -> DataFrame:
         return settled(confirmed(settled(likely.where(_may_link(percent)).select("left", "right").distinct()), texts, percent, shingle))
 
-    to_centres = crowded.select(F.explode(F.array("centre", "low")).alias("left"), F.col("node").alias("right"))
-    links = confirm(to_centres.where("left != right").distinct().join(_looks(known, "right", "b"), "right").join(_looks(known, "left", "a"), "left"))
+    looking = crowded.select(F.col("node").alias("right"), "centre", "low").join(_looks(known, "right", "b"), "right")
+    to_centres = [looking.withColumn("left", F.col(name)).where("left != right").join(_looks(known, "left", "a"), "left") for name in ("centre", "low")]
+    links = confirm(to_centres[0].unionByName(to_centres[1]))
     crowded = crowded.drop("low")
     while True:
         groups = connected_components(links, "left", "right")
@@ -193,7 +195,7 @@ def similar_links(sketches: DataFrame, texts: DataFrame, percent: int = 80, shin
                         .where("n_apart > 0"))
         crowded = settled(placed.join(mixed.select("key"), "key").select("key", "node", "centre", "its", "apart"))
         n_pairs, n_rows = mixed.agg(F.sum(F.col("n_apart") * F.col("n")), F.sum("n")).first()
-        if (n_pairs or 0) <= PIVOTS * (n_rows or 0):
+        if (n_pairs or 0) <= MOST_COMPARED * (n_rows or 0):
             break
         chosen = mixed.where(F.col("n_apart") > PIVOTS).select("key", F.explode(F.array_distinct("pivots")).alias("pivot"))
         chosen = chosen.select("key", F.col("pivot.node").alias("left"), F.col("pivot.its").alias("from")).join(_looks(known, "left", "a"), "left")

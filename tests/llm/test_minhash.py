@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from eventide.llm import minhash
 from eventide.llm.queries import similar_documents
@@ -32,7 +33,9 @@ def changed_copies(seed):
     return [texts[i] for i in rng.permutation(len(texts))] + [None, "", " \n", "Ab c", "aB C", "É x", "é x"]
 
 
-def test_groups_equal_full_comparison(spark, tmp_path):
+@pytest.mark.parametrize("most_compared", [1_000, 0])
+def test_groups_equal_full_comparison(spark, tmp_path, monkeypatch, most_compared):
+    monkeypatch.setattr(minhash, "MOST_COMPARED", most_compared)
     texts = changed_copies(5)
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6) \
         .write.parquet(str(tmp_path / "documents.parquet"))
