@@ -20,10 +20,6 @@ def epoch_ms_to_utc_date(col: Column) -> Column:
     return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day))
 
 
-def timestamp_to_ms(col: Column) -> Column:
-    return F.unix_millis(col)
-
-
 def utc_text(ms: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
     s = F.floor(ms / F.lit(1000))
