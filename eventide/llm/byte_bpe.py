@@ -39,6 +39,7 @@ class ByteBpe:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self.byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
         self.words = [0] * ((len(self.tokens) >> WORD_BITS) + 1)
 
     def merge(self, data: bytes) -> list[int]:
@@ -52,12 +53,15 @@ class ByteBpe:
         before = list(range(-1, size))
         rank_at: list[int | None] = [rank_of(data[place:place + 2]) for place in range(size - 1)]
         rank_at.append(None)
+        found = [self.byte_ids[byte] for byte in data]
         buckets: dict[int, list[int]] = {}
         in_use = 0
         for place, rank in enumerate(rank_at):
+            if rank is None:
+                continue
             if rank in buckets:
                 buckets[rank].append(place)
-            elif rank is not None:
+            else:
                 buckets[rank] = [place]
                 words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
                 in_use |= 1 << (rank >> WORD_BITS)
@@ -66,33 +70,45 @@ class ByteBpe:
             lowest = words[word]
             rank = (word << WORD_BITS) + (lowest & -lowest).bit_length() - 1
             bucket = buckets[rank]
-            place = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                place = heappop(bucket)
+            else:
+                place = bucket[0]
                 del buckets[rank]
                 words[word] = lowest = lowest & (lowest - 1)
                 if not lowest:
                     in_use &= in_use - 1
             if rank_at[place] != rank:
                 continue
+            found[place] = rank
             taken = after[place]
             end = after[place] = after[taken]
             rank_at[taken] = rank_at[place] = None
             before[end] = place
-            for left, right in ((before[place], end), (place, after[end] if end < size else 0)):
-                if left < 0 or not right:
-                    continue
-                rank = rank_at[left] = rank_of(data[left:right])
-                if rank in buckets:
-                    heappush(buckets[rank], left)
-                elif rank is not None:
-                    buckets[rank] = [left]
-                    words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
-                    in_use |= 1 << (rank >> WORD_BITS)
-        found, place = [], 0
+            left = before[place]
+            if left >= 0:
+                rank = rank_at[left] = rank_of(data[left:end])
+                if rank is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], left)
+                    else:
+                        buckets[rank] = [left]
+                        words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                        in_use |= 1 << (rank >> WORD_BITS)
+            if end < size:
+                rank = rank_at[place] = rank_of(data[place:after[end]])
+                if rank is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], place)
+                    else:
+                        buckets[rank] = [place]
+                        words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                        in_use |= 1 << (rank >> WORD_BITS)
+        ids, place = [], 0
         while place < size:
-            found.append(rank_of(data[place:after[place]]))
+            ids.append(found[place])
             place = after[place]
-        return found
+        return ids
 
     def encode(self, text: str, split: regex.Pattern) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
