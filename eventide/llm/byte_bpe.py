@@ -4,18 +4,16 @@ Merges are taken from a queue made for them: one bucket per merge rank holds the
 places in the token list where that merge applies, and a two-level bitmap of the
 ranks in use gives the lowest one by find-first-set. Entries that an earlier
 merge has overtaken are skipped when they come up. The cost of a merge does not
-depend on the length of the text, so a piece without any break, however long,
-takes about as long per byte as a short word.
+depend on the length of the list, so a piece without any break, however long, takes
+about as long per byte as a short word, and many words are merged in one list.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,91 +27,102 @@ from eventide.llm.pieces import PieceEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The lower bitmap has words of 256 ranks; Python's integers serve as words of any width.
 WORD_BITS, WORD_MASK = 8, 255
+#: A byte that UTF-8 text never has, to keep pieces apart that are merged together.
+GAP, GAP_ID = b"\xff", -2
+#: Stands for no rank and no token.
+NONE = -1
+#: Bytes of pieces that are merged together; a longer piece is merged alone.
+MERGED_BYTES = 1 << 18
 
 
 class ByteBpe:
-    """A vocabulary of byte strings with their ranks, which are also their ids."""
+    """A vocabulary of byte strings with their ranks, which are also their ids. Every single byte has one."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
-        self.words = [0] * ((len(self.tokens) >> WORD_BITS) + 1)
-
-    def merge(self, data: bytes) -> list[int]:
-        """Ids of one split piece: always the lowest rank first, and the leftmost place of it."""
-        rank_of, words = self.ranks.get, self.words
-        whole = rank_of(data)
-        if whole is not None:
-            return [whole]
-        size = len(data)
-        after = list(range(1, size + 2))
-        before = list(range(-1, size))
-        rank_at: list[int | None] = [rank_of(data[place:place + 2]) for place in range(size - 1)]
-        rank_at.append(None)
-        found = [self.byte_ids[byte] for byte in data]
-        buckets: dict[int, list[int]] = {}
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(255)] + [GAP_ID])
+        self.pair_ranks = np.full(1 << 16, NONE)
+        for token, rank in ranks.items():
+            if len(token) == 2 and GAP not in token:
+                self.pair_ranks[token[0] << 8 | token[1]] = rank
+
+    def merge(self, data: bytes) -> np.ndarray:
+        """Ids of pieces of UTF-8 text with a ``GAP`` before, between and behind them, each gap as ``GAP_ID``.
+
+        Always the lowest rank is merged first, and its leftmost place. No token has a
+        gap in it, so each piece is merged as if it were alone.
+        """
+        rank_of, size = self.ranks.get, len(data)
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        found = self.byte_ids[codes].tolist()
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        first_ranks = self.pair_ranks[codes[:-1] << 8 | codes[1:]]
+        rank_at = [*first_ranks.tolist(), NONE]
+        places = np.argsort(first_ranks, kind="stable")
+        ranks, begins = np.unique(first_ranks[places], return_index=True)
+        buckets = {rank: part.tolist() for rank, part in zip(ranks.tolist(), np.split(places, begins[1:])) if rank != NONE}
+        words = [0] * ((len(self.tokens) >> WORD_BITS) + 1)
         in_use = 0
-        for place, rank in enumerate(rank_at):
-            if rank is None:
-                continue
-            if rank in buckets:
-                buckets[rank].append(place)
-            else:
-                buckets[rank] = [place]
-                words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
-                in_use |= 1 << (rank >> WORD_BITS)
+        for rank in buckets:
+            words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+            in_use |= 1 << (rank >> WORD_BITS)
         while in_use:
             word = (in_use & -in_use).bit_length() - 1
             lowest = words[word]
             rank = (word << WORD_BITS) + (lowest & -lowest).bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) > 1:
-                place = heappop(bucket)
-            else:
-                place = bucket[0]
-                del buckets[rank]
-                words[word] = lowest = lowest & (lowest - 1)
-                if not lowest:
-                    in_use &= in_use - 1
-            if rank_at[place] != rank:
-                continue
-            found[place] = rank
-            taken = after[place]
-            end = after[place] = after[taken]
-            rank_at[taken] = rank_at[place] = None
-            before[end] = place
-            left = before[place]
-            if left >= 0:
-                rank = rank_at[left] = rank_of(data[left:end])
-                if rank is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], left)
-                    else:
-                        buckets[rank] = [left]
-                        words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
-                        in_use |= 1 << (rank >> WORD_BITS)
-            if end < size:
-                rank = rank_at[place] = rank_of(data[place:after[end]])
-                if rank is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], place)
+            words[word] = lowest = lowest & (lowest - 1)
+            if not lowest:
+                in_use &= in_use - 1
+            bucket = buckets.pop(rank)
+            bucket.sort()
+            for done, place in enumerate(bucket, 1):
+                if rank_at[place] != rank:
+                    continue
+                taken = after[place]
+                end = after[place] = after[taken]
+                before[end] = place
+                found[place], found[taken], rank_at[taken] = rank, NONE, NONE
+                left = before[place]
+                on_left = rank_at[left] = rank_of(data[left:end], NONE)
+                on_right = rank_at[place] = rank_of(data[place:after[end]], NONE)
+                overtaken = False
+                for new, at in ((on_left, left), (on_right, place)):
+                    if new == NONE:
+                        continue
+                    if new in buckets:
+                        buckets[new].append(at)
                     else:
-                        buckets[rank] = [place]
-                        words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
-                        in_use |= 1 << (rank >> WORD_BITS)
-        ids, place = [], 0
-        while place < size:
-            ids.append(found[place])
-            place = after[place]
-        return ids
-
-    def encode(self, text: str, split: regex.Pattern) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        ids = [i for piece in split.findall(text) for i in self.merge(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
+                        buckets[new] = [at]
+                        words[new >> WORD_BITS] |= 1 << (new & WORD_MASK)
+                        in_use |= 1 << (new >> WORD_BITS)
+                    overtaken |= new < rank
+                if overtaken and done < len(bucket):  # the rest of this bucket has to wait
+                    buckets[rank] = bucket[done:]
+                    words[rank >> WORD_BITS] |= 1 << (rank & WORD_MASK)
+                    in_use |= 1 << (rank >> WORD_BITS)
+                    break
+        ids = np.array(found)
+        return ids[ids != NONE]
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each split piece as little-endian unsigned 32-bit integers; a piece that is a token is not merged."""
+        data = [piece.encode() for piece in pieces]
+        encoded = [b"" if rank is None else rank.to_bytes(4, "little") for rank in map(self.ranks.get, data)]
+        waiting, held = [], 0
+        for place, ids in enumerate(encoded):
+            if not ids:
+                waiting.append(place)
+                held += len(data[place])
+            if waiting and (held >= MERGED_BYTES or place == len(data) - 1):
+                ids = self.merge(GAP + GAP.join(data[i] for i in waiting) + GAP)
+                gaps, packed = (4 * np.flatnonzero(ids == GAP_ID)).tolist(), ids.astype("<u4").tobytes()
+                for i, begin, end in zip(waiting, gaps, gaps[1:]):
+                    encoded[i] = packed[begin + 4:end]
+                waiting, held = [], 0
+        return encoded
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -133,8 +142,7 @@ def _vocabulary(file_name: str, folder: str | None) -> ByteBpe:
 
 @lru_cache(maxsize=2)
 def _encoder(file_name: str, folder: str | None, pattern: str) -> PieceEncoder:
-    vocabulary, split = _vocabulary(file_name, folder), regex.compile(pattern)
-    return PieceEncoder(lambda text: vocabulary.encode(text, split))
+    return PieceEncoder(regex.compile(pattern).findall, _vocabulary(file_name, folder).encode)
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, folder: str | None = None, id_col: str = "doc_id",

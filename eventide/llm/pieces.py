@@ -2,23 +2,26 @@
 
 The split patterns of byte-level vocabularies never join a space that a visible
 character follows to the text before it. A text can therefore be cut there, and
-its encoding is the encodings of its pieces in a row. Most pieces are words that
-come again and again, so their results are looked up instead of made anew. Most distinct
-pieces, though, come only once. A piece is therefore remembered when it is seen for
-the second time.
+its encoding is the encodings of its pieces in a row. Texts are taken in groups:
+the pieces of a group that are not known yet are split into words, and all distinct
+words are encoded at once. Most distinct pieces come only once, so a piece is
+remembered for later groups when a second group has it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 #: Longer pieces are rare and are not remembered.
 LONGEST_KEPT = 48
 #: Pieces remembered by each worker process unless told otherwise, about 250 bytes apiece.
 MOST_KEPT = 400_000
-#: Pieces noted as seen once, about 60 bytes apiece, for each one that may be remembered.
+#: Pieces noted as seen once, about 100 bytes apiece, for each one that may be remembered.
 SEEN_PER_KEPT = 2
+#: Characters of text after which a group is closed; a longer text is a group of its own.
+GROUP_CHARS = 2_000_000
 
 _SPACE_RUN = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -29,43 +32,53 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
 
 
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    group, held = [], 0
+    for text in texts:
+        group.append(text or "")
+        held += len(text or "")
+        if held >= GROUP_CHARS:
+            yield group
+            group, held = [], 0
+    yield group
+
+
 class PieceEncoder:
-    """Encodes texts with ``encode``, a function from text to packed bytes, and remembers up to ``most_kept`` pieces."""
+    """Encodes texts by ``split``, from text to words, and ``encode``, from distinct words to the packed ids of each."""
 
-    def __init__(self, encode: Callable[[str], bytes], most_kept: int = MOST_KEPT):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]], most_kept: int = MOST_KEPT):
+        self.split = split
         self.encode = encode
-        self.after_space = _Known(encode, most_kept)
+        self.most_kept = most_kept
+        self.known: dict[str, bytes] = {}  # what a piece gives behind a space
+        self.seen: set[str] = set()
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
         """The packed encodings of each text; a null text counts as empty."""
-        cut = [pieces(text) if text else [""] for text in texts]
-        return [(self.encode(first) if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
-                for first, *rest in cut]
-
+        return [ids for group in _groups(texts) for ids in self._encode_group(group)]
 
-class _Known(dict):
-    """What pieces that follow a space gave, from their second sighting on; emptied when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes], most_kept: int):
-        super().__init__()
-        self.encode = encode
-        self.most_kept = most_kept
-        self.seen: set[int] = set()
-        self.marks: dict[str, bytes] = {mark: encode(mark) for mark in ".,"}
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
+        known, cut = self.known, [pieces(text) for text in texts]
+        begins = [self.split(row.pop(0)) for row in cut]
+        fresh = {piece: self.split(" " + piece) for piece in set(chain.from_iterable(cut)).difference(known)}
+        words = set(chain.from_iterable(begins)).union(chain.from_iterable(fresh.values()))
+        made = {word: known[word[1:]] for word in words if word[0] == " " and word[1:] in known}
+        missing = list(words.difference(made))
+        made.update(zip(missing, self.encode(missing)))
+        ids_of = made.__getitem__
+        known.update((piece, b"".join(map(ids_of, parts))) for piece, parts in fresh.items())
+        encoded = [b"".join(chain(map(ids_of, begin), map(known.__getitem__, rest))) for begin, rest in zip(begins, cut)]
+        self._forget(fresh)
+        return encoded
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # a word and its mark are always split
-            made = self[piece[:-1]] + self.marks[piece[-1]]
-        else:
-            made = self.encode(" " + piece)
-        if len(piece) <= LONGEST_KEPT:
-            mark = hash(piece)
-            if mark in self.seen:
-                if len(self) >= self.most_kept:
-                    self.clear()
-                self[piece] = made
-            else:
-                if len(self.seen) >= SEEN_PER_KEPT * self.most_kept:
-                    self.seen.clear()
-                self.seen.add(mark)
-        return made
+    def _forget(self, fresh: Iterable[str]) -> None:
+        """Keep only those new pieces that an earlier group had too."""
+        for piece in fresh:
+            if piece not in self.seen:
+                del self.known[piece]
+                if len(piece) <= LONGEST_KEPT:
+                    self.seen.add(piece)
+        if len(self.known) > self.most_kept:
+            self.known.clear()
+        if len(self.seen) > SEEN_PER_KEPT * self.most_kept:
+            self.seen.clear()

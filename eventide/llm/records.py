@@ -19,6 +19,7 @@ twice leaves nothing that a reader would see.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,17 +27,19 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventide.llm.byte_bpe import SPLIT_PATTERN
 from eventide.llm.crc32c import crc32c
 from eventide.llm.pieces import PieceEncoder
 
 MASK_ADDEND = 0xA282EAD8
-#: Pieces that a worker remembers; the tokenizer takes long over rare words.
-MOST_KEPT = 1_000_000
+#: Texts in which every library finds the same letters and digits, whatever its Unicode version.
+LATIN = re.compile("[\x00-\u024f]*")
 #: Bytes around each sequence: length, its checksum, and the sequence's checksum.
 HEAD, TAIL = 12, 4
 
@@ -64,11 +67,30 @@ def unframe(records: list[bytes]) -> list[bytes]:
     return sequences
 
 
+def _byte_letters() -> dict[int, str]:
+    """The visible letter that byte-level vocabularies write for each byte: itself, or the next one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(256 + place) for place, byte in enumerate(hidden)}
+
+
 @lru_cache(maxsize=2)
 def _encoder(file_name: str, folder: str | None) -> PieceEncoder:
+    """Words are split here and go straight to the tokenizer's model, which spares the library's costly text offsets."""
     tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name))
-    tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), MOST_KEPT)
+    cut, model, letters = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, _byte_letters()
+    find_words = regex.compile(SPLIT_PATTERN).findall
+
+    def split(text: str) -> list[str]:
+        if LATIN.fullmatch(text):
+            return find_words(text)
+        return [text[begin:end] for _, (begin, end) in cut(text)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        written = (word.encode().decode("latin-1").translate(letters) for word in words)
+        return [b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(word)]) for word in written]
+
+    return PieceEncoder(split, encode)
 
 
 def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = None,

@@ -28,11 +28,30 @@ def test_merging_equals_the_public_library(ranks):
     assert encode(texts) == [np.array(own.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
+def test_words_for_the_tokenizers_model_give_its_ids():
+    """Made-up texts, in groups that share their pieces."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = True
+    encode, draw = records._encoder(TOKENIZER_FILE, None), random.Random(6)
+    parts = [" ", "  ", "\n", "\x1c", "\xa0", "\xad", "the", " the,", "it.", "'s", "²2", "é", "\u3000", "###", "中", "🙂", "a\u0301", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
+    for group in (texts[:2000], texts[1000:]):
+        assert encode(group) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in group]
+
+
 def test_lowest_rank_first_then_leftmost():
     letters = {bytes([b]): b for b in range(256)}
     vocabulary = byte_bpe.ByteBpe(letters | {b"bc": 256, b"ab": 257, b"aa": 258})
-    assert vocabulary.merge(b"abc") == [97, 256]
-    assert vocabulary.merge(b"aaa") == [258, 97]
+    ids = [np.frombuffer(x, "<u4").tolist() for x in vocabulary.encode(["abc", "aaa", "", "ab", "aaaa", "cabc"])]
+    assert ids == [[97, 256], [258, 97], [], [257], [258, 258], [99, 97, 256]]
+
+
+def test_a_new_lower_rank_goes_before_the_rest_of_its_bucket():
+    letters = {bytes([b]): b for b in range(256)}
+    ranks = letters | {b"xab": 300, b"xabab": 301, b"ab": 302}  # made up: "xab" can only come from "ab"
+    own = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    texts = ["xabab", "xababab", "abxabab", "xabxababx"]
+    assert byte_bpe.ByteBpe(ranks).encode(texts) == [np.array(own.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
 def test_decoding_gives_the_text_back(odd_docs, no_docs):
