@@ -2,7 +2,7 @@
 existence checks, and ordered application of an edit log.
 
 Tables are immutable snapshots; every edit produces a new DataFrame that a
-caller publishes as the next snapshot (see ``eventide.sinks.snapshots``).
+caller publishes as the table's next version (see ``eventide.sinks.catalog``).
 """
 
 from __future__ import annotations
@@ -132,14 +132,22 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 
 def edit_stats(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Rows inserted, deleted and changed between two snapshots of a table."""
-    cols = [c for c in before.columns if c != key]
-    b = before.select(key, F.struct(*cols).alias("__b"))
-    a = after.select(key, F.struct(*cols).alias("__a"))
-    j = b.join(a, key, "full")
-    return j.agg(
-        F.sum(F.when(F.col("__b").isNull(), 1).otherwise(0)).cast("long").alias("inserted"),
-        F.sum(F.when(F.col("__a").isNull(), 1).otherwise(0)).cast("long").alias("deleted"),
-        F.sum(F.when(F.col("__a").isNotNull() & F.col("__b").isNotNull()
-                     & ~F.col("__a").eqNullSafe(F.col("__b")), 1).otherwise(0))
-        .cast("long").alias("updated"))
+    """One row: how many rows were ``inserted``, ``updated`` and ``deleted`` between two versions of a table.
+
+    Both versions are counted per distinct row and then per key, so keys may repeat.
+    A key's rows that are in both versions are unchanged; of the others, as many as
+    both versions have are updated.
+    """
+    columns = before.columns
+    both = (before.withColumns({"__old": F.lit(1), "__new": F.lit(0)})
+            .unionByName(after.withColumns({"__old": F.lit(0), "__new": F.lit(1)})))
+    counted = both.groupBy(*columns).agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
+    per_key = counted.groupBy(key).agg(F.sum("__old").alias("old"), F.sum("__new").alias("new"),
+                                       F.sum(F.least("__old", "__new")).alias("same"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    return per_key.agg(total(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("inserted"),
+                       total(F.least("old", "new") - F.col("same")).alias("updated"),
+                       total(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("deleted"))
