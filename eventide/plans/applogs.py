@@ -103,11 +103,6 @@ def page_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.page_log_json(page_logs(spark, data_dir)).select("line_no", "body", "ts_ms", "log_date")
 
 
-def land_page_logs(kept: DataFrame, path: str) -> None:
-    """Write kept page logs to a folder partitioned by their UTC date."""
-    kept.write.mode("append").partitionBy("log_date").parquet(path)
-
-
 def page_display_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.explode_displays(L.page_objects(page_logs(spark, data_dir)))
 
