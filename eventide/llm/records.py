@@ -20,12 +20,15 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import regex
 from pyspark import TaskContext
@@ -35,11 +38,22 @@ from tokenizers import Tokenizer
 
 from eventide.llm.byte_bpe import SPLIT_PATTERN
 from eventide.llm.crc32c import crc32c
-from eventide.llm.pieces import PieceEncoder
 
 MASK_ADDEND = 0xA282EAD8
 #: Texts in which every library finds the same letters and digits, whatever its Unicode version.
-LATIN = re.compile("[\x00-\u024f]*")
+LATIN = re.compile("[\x00-\u024f\u2010-\u2027\u2030-\u205e]*")
+#: Bytes of text whose distinct pieces are encoded together.
+GROUP_BYTES = 1 << 24
+#: Pieces whose words go to the tokenizer's model in one string.
+PIECES_AT_ONCE = 1000
+#: A byte that UTF-8 text never has, to keep words apart that are merged together.
+GAP = b"\xff"
+_BYTES = np.arange(256)
+#: Bytes that surely begin a visible character. The first bytes of white space outside ASCII are left out.
+VISIBLE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+#: Bytes that a word of letters never has.
+ENDS_WORD = ~LETTER & (_BYTES < 128)
 #: Bytes around each sequence: length, its checksum, and the sequence's checksum.
 HEAD, TAIL = 12, 4
 
@@ -67,30 +81,90 @@ def unframe(records: list[bytes]) -> list[bytes]:
     return sequences
 
 
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> np.ndarray:
     """The visible letter that byte-level vocabularies write for each byte: itself, or the next one from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {byte: chr(256 + place) for place, byte in enumerate(hidden)}
+    hidden = ~np.isin(_BYTES, [*range(33, 127), *range(161, 173), *range(174, 256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), _BYTES).astype("<u2")
 
 
-@lru_cache(maxsize=2)
-def _encoder(file_name: str, folder: str | None) -> PieceEncoder:
-    """Words are split here and go straight to the tokenizer's model, which spares the library's costly text offsets."""
-    tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name))
-    cut, model, letters = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model, _byte_letters()
-    find_words = regex.compile(SPLIT_PATTERN).findall
+BYTE_LETTERS = _byte_letters()
+
+
+class TextEncoder:
+    """A byte-level tokenizer file for groups of whole texts; each distinct piece of a group is encoded once.
+
+    The split pattern of such files always begins a new word at a space that a visible character follows, and
+    behind a letter that no other follows, so texts are cut there. Words are split here and go straight to the
+    tokenizer's model, many in one string, which spares the library's costly text offsets. Every token stands for
+    as many bytes as its name has letters, which tells where the ids of a piece end.
+    """
+
+    def __init__(self, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        self.cut_words, self.merge = tokenizer.pre_tokenizer.pre_tokenize_str, Tokenizer(tokenizer.model).encode_batch_fast
+        self.find_words = regex.compile(SPLIT_PATTERN).findall
+        names = tokenizer.get_vocab()
+        self.gap_id = names[chr(BYTE_LETTERS[GAP[0]])]
+        self.token_bytes = np.zeros(max(names.values()) + 1, np.int64)
+        self.token_bytes[list(names.values())] = [len(name) for name in names]
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text; a null text counts as empty."""
+        whole = pa.array([text or "" for text in texts], pa.string())
+        ends, data = np.frombuffer(whole.buffers()[1], np.int32), whole.buffers()[2]
+        cuts = _cuts(ends, np.frombuffer(data, np.uint8))
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        ids = self._encode(pieces.dictionary).take(pieces.indices)
+        id_ends = np.frombuffer(ids.buffers()[1], np.int32)[np.searchsorted(cuts, ends)]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(id_ends), ids.buffers()[2]]).to_pylist()
+
+    def _split(self, piece: str) -> list[str]:
+        if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            return [piece]
+        if LATIN.fullmatch(piece):
+            return self.find_words(piece)
+        return [piece[begin:end] for _, (begin, end) in self.cut_words(piece)]
+
+    def _encode(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each piece."""
+        found = [np.zeros(0, np.uint32)]
+        for start in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces.slice(start, PIECES_AT_ONCE).to_numpy(zero_copy_only=False)  # much faster than to_pylist
+            words = GAP.join(map(str.encode, chain.from_iterable(map(self._split, some))))
+            letters = BYTE_LETTERS[np.frombuffer(words, np.uint8)].tobytes().decode("utf-16-le")
+            ids = np.array(self.merge([letters], add_special_tokens=False)[0].ids, np.uint32)
+            found.append(ids[ids != self.gap_id])
+        ids = np.concatenate(found)
+        token_ends = np.cumsum(np.append(0, self.token_bytes[ids]))
+        piece_ends = np.cumsum(np.append(0, pc.binary_length(pieces)))
+        id_ends = np.searchsorted(token_ends, piece_ends)
+        if token_ends[-1] != piece_ends[-1] or (token_ends[id_ends] != piece_ends).any():
+            raise ValueError("the tokenizer's ids do not stand for the bytes of the text")
+        return pa.Array.from_buffers(
+            pa.binary(), len(pieces), [None, pa.py_buffer((4 * id_ends).astype(np.int32)), pa.py_buffer(ids)])
+
+
+def _cuts(ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts begin, and the end of the last one, given where the texts end in their bytes."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == ord(" ")) & VISIBLE[data[1:]]
+    cut[1:-1] |= LETTER[data[:-1]] & ENDS_WORD[data[1:]]
+    cut[ends[1:] - 1] = False  # what follows a text's last character is another text
+    cut[ends] = True
+    return np.flatnonzero(cut).astype(np.int32)
 
-    def split(text: str) -> list[str]:
-        if LATIN.fullmatch(text):
-            return find_words(text)
-        return [text[begin:end] for _, (begin, end) in cut(text)]
 
-    def encode(words: list[str]) -> list[bytes]:
-        written = (word.encode().decode("latin-1").translate(letters) for word in words)
-        return [b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(word)]) for word in written]
+@lru_cache(maxsize=2)
+def _encoder(file_name: str, folder: str | None) -> TextEncoder:
+    return TextEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name))
+
 
-    return PieceEncoder(split, encode)
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in groups of about ``GROUP_BYTES`` of text; a longer text is not cut."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64) // GROUP_BYTES
+    starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = None,
@@ -108,7 +182,7 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary, folder)
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in _groups(batch):
                 ids = [x + end for x in encode(part["text"].to_pylist())]
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 

@@ -39,6 +39,19 @@ def test_words_for_the_tokenizers_model_give_its_ids():
         assert encode(group) == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in group]
 
 
+def test_new_words_share_one_call_of_the_tokenizers_model():
+    """Made-up words, each in two texts; texts may end in spaces or be missing."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encode, tokenizer = records.TextEncoder(path), Tokenizer.from_file(path)
+    merge, given = encode.merge, []
+    encode.merge = lambda texts, **options: given.extend(texts) or merge(texts, **options)
+    words = " ".join(f"zq{chr(97 + i % 26)}{chr(97 + i // 26)}v" for i in range(400))
+    texts = ["", None, words + "  ", words, "it's  ", "«a»", ".", " "]
+    assert encode(texts) == [np.array(tokenizer.encode(t or "").ids, "<u4").tobytes() for t in texts]
+    assert len(given) == 1 and given[0].count("zqbcv") == 1
+    assert (encode([]), encode([None]), encode([""])) == ([], [b""], [b""])
+
+
 def test_lowest_rank_first_then_leftmost():
     letters = {bytes([b]): b for b in range(256)}
     vocabulary = byte_bpe.ByteBpe(letters | {b"bc": 256, b"ab": 257, b"aa": 258})
