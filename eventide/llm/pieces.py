@@ -1,84 +1,58 @@
-"""Encoding whole texts piece by piece, remembering what each piece gave.
+"""Encoding groups of whole texts, each distinct piece of a group once.
 
 The split patterns of byte-level vocabularies never join a space that a visible
 character follows to the text before it. A text can therefore be cut there, and
-its encoding is the encodings of its pieces in a row. Texts are taken in groups:
-the pieces of a group that are not known yet are split into words, and all distinct
-words are encoded at once. Most distinct pieces come only once, so a piece is
-remembered for later groups when a second group has it.
+its encoding is the encodings of its pieces in a row. Cutting, finding the distinct
+pieces and putting their encodings together is done on Arrow arrays.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
-
-#: Longer pieces are rare and are not remembered.
-LONGEST_KEPT = 48
-#: Pieces remembered by each worker process unless told otherwise, about 250 bytes apiece.
-MOST_KEPT = 400_000
-#: Pieces noted as seen once, about 100 bytes apiece, for each one that may be remembered.
-SEEN_PER_KEPT = 2
-#: Characters of text after which a group is closed; a longer text is a group of its own.
-GROUP_CHARS = 2_000_000
-
-_SPACE_RUN = re.compile(r" \s")
-_CUT = re.compile(r" (?=\S)")
-
-
-def pieces(text: str) -> list[str]:
-    """The text cut at every space before a visible character, without those spaces."""
-    return _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-
-
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    group, held = [], 0
-    for text in texts:
-        group.append(text or "")
-        held += len(text or "")
-        if held >= GROUP_CHARS:
-            yield group
-            group, held = [], 0
-    yield group
-
-
-class PieceEncoder:
-    """Encodes texts by ``split``, from text to words, and ``encode``, from distinct words to the packed ids of each."""
-
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]], most_kept: int = MOST_KEPT):
-        self.split = split
-        self.encode = encode
-        self.most_kept = most_kept
-        self.known: dict[str, bytes] = {}  # what a piece gives behind a space
-        self.seen: set[str] = set()
-
-    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The packed encodings of each text; a null text counts as empty."""
-        return [ids for group in _groups(texts) for ids in self._encode_group(group)]
-
-    def _encode_group(self, texts: list[str]) -> list[bytes]:
-        known, cut = self.known, [pieces(text) for text in texts]
-        begins = [self.split(row.pop(0)) for row in cut]
-        fresh = {piece: self.split(" " + piece) for piece in set(chain.from_iterable(cut)).difference(known)}
-        words = set(chain.from_iterable(begins)).union(chain.from_iterable(fresh.values()))
-        made = {word: known[word[1:]] for word in words if word[0] == " " and word[1:] in known}
-        missing = list(words.difference(made))
-        made.update(zip(missing, self.encode(missing)))
-        ids_of = made.__getitem__
-        known.update((piece, b"".join(map(ids_of, parts))) for piece, parts in fresh.items())
-        encoded = [b"".join(chain(map(ids_of, begin), map(known.__getitem__, rest))) for begin, rest in zip(begins, cut)]
-        self._forget(fresh)
-        return encoded
-
-    def _forget(self, fresh: Iterable[str]) -> None:
-        """Keep only those new pieces that an earlier group had too."""
-        for piece in fresh:
-            if piece not in self.seen:
-                del self.known[piece]
-                if len(piece) <= LONGEST_KEPT:
-                    self.seen.add(piece)
-        if len(self.known) > self.most_kept:
-            self.known.clear()
-        if len(self.seen) > SEEN_PER_KEPT * self.most_kept:
-            self.seen.clear()
+import string
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_BYTES = np.arange(256)
+#: Bytes that surely begin a visible character. The first bytes of white space outside ASCII are left out.
+VISIBLE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+#: Bytes that a word of letters never has.
+ENDS_WORD = ~LETTER & (_BYTES < 128)
+
+
+def cut_places(ends: np.ndarray, data: np.ndarray, behind_words: bool) -> np.ndarray:
+    """Where the pieces of texts begin, and the end of the last one, given where the texts end in their bytes."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[:-2] = (data[:-1] == ord(" ")) & VISIBLE[data[1:]]
+    if behind_words:
+        cut[1:-1] |= LETTER[data[:-1]] & ENDS_WORD[data[1:]]
+    cut[ends[1:] - 1] = False  # what follows a text's last character is another text
+    cut[ends] = True
+    return np.flatnonzero(cut).astype(np.int32)
+
+
+def encode_by_pieces(texts: list[str | None], encode: Callable[[pa.StringArray], pa.BinaryArray],
+                     behind_words: bool) -> list[bytes]:
+    """The packed ids of each text, from those that ``encode`` gives for distinct pieces; a null text counts as empty.
+
+    With ``behind_words``, texts are also cut behind an ASCII letter that another ASCII
+    character than a letter follows, for patterns whose words of letters always end there.
+    """
+    whole = pa.array([text or "" for text in texts], pa.string())
+    ends, data = np.frombuffer(whole.buffers()[1], np.int32), whole.buffers()[2]
+    cuts = cut_places(ends, np.frombuffer(data, np.uint8), behind_words)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+    ids = encode(pieces.dictionary).take(pieces.indices)
+    id_ends = np.frombuffer(ids.buffers()[1], np.int32)[np.searchsorted(cuts, ends)]
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(id_ends), ids.buffers()[2]]).to_pylist()
+
+
+def text_groups(batch: pa.RecordBatch, group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in groups of about ``group_bytes`` of text; a longer text is not cut."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64) // group_bytes
+    starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)

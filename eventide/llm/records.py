@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import re
-import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +37,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.byte_bpe import SPLIT_PATTERN
 from eventide.llm.crc32c import crc32c
+from eventide.llm.pieces import encode_by_pieces, text_groups
 
 MASK_ADDEND = 0xA282EAD8
 #: Texts in which every library finds the same letters and digits, whatever its Unicode version.
@@ -49,11 +49,6 @@ PIECES_AT_ONCE = 1000
 #: A byte that UTF-8 text never has, to keep words apart that are merged together.
 GAP = b"\xff"
 _BYTES = np.arange(256)
-#: Bytes that surely begin a visible character. The first bytes of white space outside ASCII are left out.
-VISIBLE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
-#: Bytes that a word of letters never has.
-ENDS_WORD = ~LETTER & (_BYTES < 128)
 #: Bytes around each sequence: length, its checksum, and the sequence's checksum.
 HEAD, TAIL = 12, 4
 
@@ -110,13 +105,7 @@ class TextEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text counts as empty."""
-        whole = pa.array([text or "" for text in texts], pa.string())
-        ends, data = np.frombuffer(whole.buffers()[1], np.int32), whole.buffers()[2]
-        cuts = _cuts(ends, np.frombuffer(data, np.uint8))
-        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
-        ids = self._encode(pieces.dictionary).take(pieces.indices)
-        id_ends = np.frombuffer(ids.buffers()[1], np.int32)[np.searchsorted(cuts, ends)]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(id_ends), ids.buffers()[2]]).to_pylist()
+        return encode_by_pieces(texts, self._encode, behind_words=True)
 
     def _split(self, piece: str) -> list[str]:
         if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
@@ -144,29 +133,11 @@ class TextEncoder:
             pa.binary(), len(pieces), [None, pa.py_buffer((4 * id_ends).astype(np.int32)), pa.py_buffer(ids)])
 
 
-def _cuts(ends: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts begin, and the end of the last one, given where the texts end in their bytes."""
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & VISIBLE[data[1:]]
-    cut[1:-1] |= LETTER[data[:-1]] & ENDS_WORD[data[1:]]
-    cut[ends[1:] - 1] = False  # what follows a text's last character is another text
-    cut[ends] = True
-    return np.flatnonzero(cut).astype(np.int32)
-
-
 @lru_cache(maxsize=2)
 def _encoder(file_name: str, folder: str | None) -> TextEncoder:
     return TextEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name))
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows in groups of about ``GROUP_BYTES`` of text; a longer text is not cut."""
-    before = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0), dtype=np.int64) // GROUP_BYTES
-    starts = np.flatnonzero(np.diff(before, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = None,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids``: each whole text by a byte-level tokenizer file, with ``end_id`` after it, in ascending id order.
@@ -182,7 +153,7 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary, folder)
         for batch in batches:
-            for part in _groups(batch):
+            for part in text_groups(batch, GROUP_BYTES):
                 ids = [x + end for x in encode(part["text"].to_pylist())]
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 

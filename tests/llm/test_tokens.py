@@ -67,6 +67,36 @@ def test_a_new_lower_rank_goes_before_the_rest_of_its_bucket():
     assert byte_bpe.ByteBpe(ranks).encode(texts) == [np.array(own.encode_ordinary(t), "<u4").tobytes() for t in texts]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_many_words_merge_as_if_alone_whatever_the_order_of_ranks(seed):
+    """Made-up vocabularies in which merges touch, overlap and overtake each other."""
+    draw = random.Random(seed)
+    tokens = sorted({"".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(80)})
+    draw.shuffle(tokens)
+    ranks = {bytes([b]): b for b in range(256)} | {token.encode(): 256 + i for i, token in enumerate(tokens)}
+    own = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(draw.choices("abcd", [9, 9, 9, 1], k=draw.randint(1, 20))) for _ in range(2000)]
+    words.append("".join(draw.choices("abc", k=2000)))
+    assert byte_bpe.ByteBpe(ranks).encode(words) == [np.array(own.encode_ordinary(w), "<u4").tobytes() for w in words]
+
+
+def test_equal_merges_of_many_words_are_done_at_once(ranks):
+    """Made-up words; a merge done alone looks up what its token forms with each neighbour."""
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+    counted = Counted(ranks)
+    vocabulary = byte_bpe.ByteBpe(counted)
+    vocabulary.encode(["zqthezq"])
+    before, words = counted.lookups, [f"{a}q{b}{c}ingthe" for a in "bcdfghjk" for b in "lmnpqrst" for c in "uvwxyzae"]
+    merges = sum(map(len, words)) - sum(map(len, vocabulary.encode(words))) // 4
+    assert counted.lookups - before - len(words) < merges
+
+
 def test_decoding_gives_the_text_back(odd_docs, no_docs):
     encoded = byte_bpe.encode_texts(odd_docs, RANK_FILE)
     rows = byte_bpe.decode_ids(encoded, RANK_FILE).collect()
