sensor_sliding_min: copy readings into windows after the last shuffle

Symptom: sensor_sliding_min shuffled 166 MB for 11 MB of readings, and wrote and read all of it.
Evidence: 114 of the 166 MB were the lowest readings of 10 ms panes, copied into five windows each before they were shuffled by window.
Fix: readings are partitioned by sensor and stretch of time, and the copies are made and merged inside each partition; the few readings near the end of a stretch go to both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 376 s, shuffle 1.94 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 570 -> 101 MB; at 6 GB of input CPU 1526 -> 1197 s, shuffle 11.83 -> 2.92 GB, spill 2.21 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 1376 -> 369 MB; with hot keys, at 1 GB of input CPU 496 -> 369 s, shuffle 1.94 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 570 -> 101 MB.

@@ -47,6 +47,8 @@ LATENESS_MS = 60_000
 JUMP_THRESHOLD = 10.0
 # Rows per count window.
 COUNT_WINDOW = 5
+# Length of the stretches that sliding windows are computed in, in windows.
+STRETCH_WINDOWS = 64
 
 
 # --------------------------------------------------------------------------- inputs
@@ -362,20 +364,30 @@ def sensor_window_reading_counts(spark: SparkSession, data_dir: str, width_s: in
 
 def sensor_sliding_min(spark: SparkSession, data_dir: str, size_ms: int = 50,
                        slide_ms: int = 10) -> DataFrame:
-    """Lowest reading per sliding window, from per-pane lowest readings."""
+    """Lowest reading per sliding window, from per-pane lowest readings.
+
+    Window starts are cut into stretches. A reading goes to each stretch that has
+    a window with it, nearly always one, and is copied into its windows only
+    there, so the copies are never shuffled.
+    """
     r = _clock_us(valid_readings(spark, data_dir))
     slide = slide_ms * 1000
     per = size_ms // slide_ms
+    length = per * STRETCH_WINDOWS
     r = r.withColumn("pane", F.floor(F.col("c_us") / F.lit(slide)))
-    pick = F.min_by(F.struct("seq", "temperature"), F.struct("temperature", "seq"))
-    panes = r.groupBy("sensor_id", "pane").agg(pick.alias("p"))
-    spread = panes.select("sensor_id", "p", "pane",
-                          F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("back")) \
-        .withColumn("w", F.col("pane") - F.col("back"))
-    out = spread.groupBy("sensor_id", "w").agg(
-        F.min_by(F.col("p"), F.struct(F.col("p.temperature"), F.col("p.seq"))).alias("p"))
+    earliest = F.col("pane") - (per - 1)
+    stretches = F.sequence(F.floor(earliest / length), F.floor(F.col("pane") / length))
+    # An explicit partition count: adaptive execution sizes tasks by the readings, not by their copies.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = r.select("sensor_id", "temperature", "seq", "pane", F.explode_outer(stretches).alias("stretch")) \
+        .repartition(parts, "sensor_id", "stretch")
+    panes = local.groupBy("sensor_id", "stretch", "pane").agg(F.min(F.struct("temperature", "seq")).alias("lowest"))
+    first = F.greatest(earliest, F.col("stretch") * length)
+    last = F.least(F.col("pane"), F.col("stretch") * length + (length - 1))
+    spread = panes.select("sensor_id", "stretch", "lowest", F.explode_outer(F.sequence(first, last)).alias("w"))
+    out = spread.groupBy("sensor_id", "stretch", "w").agg(F.min("lowest").alias("lowest"))
     return out.select("sensor_id", F.timestamp_micros(F.col("w") * slide).alias("window_start"),
-                      "p.seq", "p.temperature")
+                      "lowest.seq", "lowest.temperature")
 
 
 # --------------------------------------------------------------------------- count windows

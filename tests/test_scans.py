@@ -89,3 +89,24 @@ def test_quota_of_a_phone_that_sends_every_day(spark):
 def test_jobs_shuffle_only_a_few_times(spark, sf0001, job, most):
     df = job(spark, sf0001)
     assert 1 <= shuffles(df) <= most
+
+
+def test_sliding_minimum_copies_readings_after_the_last_shuffle(spark, tmp_path):
+    draw = random.Random(4)
+    start = 1_704_067_200_000_000
+    rows = [(i, draw.choice([None, "a", "b"]), 0, draw.choice([1.5, 2.5, -3.0, None, float("nan")]),
+             draw.choice([None, *[start + draw.randint(0, 9_000_000)] * 9])) for i in range(600)]
+    frame = spark.createDataFrame([*rows, *rows[:50]], "seq long, sensor_id string, epoch_s long, temperature double, us long")
+    frame.select("seq", "sensor_id", "epoch_s", "temperature", F.timestamp_micros("us").alias("arrival_ts")) \
+        .write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    want = {}
+    for seq, sensor, _, value, us in rows:
+        if value is None or value != value:
+            continue
+        for w in [None] if us is None else range(us // 10_000 - 4, us // 10_000 + 1):
+            want[sensor, w] = min(want.get((sensor, w), (value, seq)), (value, seq))
+    found = sensors.sensor_sliding_min(spark, str(tmp_path))
+    got = [((r["sensor_id"], r["w"]), (r["temperature"], r["seq"]))
+           for r in found.withColumn("w", (F.unix_micros("window_start") / 10_000).cast("long")).collect()]
+    assert dict(got) == want and len(got) == len(want)
+    assert shuffles(found) == 2
