sensor_rising_alerts: both passes of the scan share their shuffles

Symptom: sensor_rising_alerts shuffled 118 MB for 11 MB of readings and scanned the table twice.
Evidence: the scan that finds where alerts can be cut apart reads its input twice. dropDuplicates gets new column ids in each pass, and one pass shuffled the sensor id beside the place that holds it already, so Spark saw different shuffles and ran both.
Fix: copies are removed by a plain aggregation, which keeps its ids, and keys are read back from the place after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 325 s, shuffle 1.08 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1292 -> 1080 s, shuffle 6.49 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.56 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 538 -> 471 MB; with hot keys, at 1 GB of input CPU 398 -> 392 s, shuffle 1.08 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,9 +1,9 @@
 """Removal of redelivered copies.
 
 A redelivered message repeats its whole row, so keeping one row per delivery
-key is exact. ``dropDuplicates`` aggregates partially before the shuffle, so
-even a message copied into a large share of the input collapses on the map
-side instead of landing whole in one task.
+key is exact. Rows are aggregated partially before the shuffle, so even a
+message copied into a large share of the input collapses on the map side
+instead of landing whole in one task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.dropDuplicates(list(keys))
+    """One row of ``df`` for each value of ``keys``.
+
+    The aggregation is spelled out because ``dropDuplicates`` gets new column ids
+    wherever a plan repeats it. Spark then takes equal shuffles behind it for
+    different ones and runs each, where a scan reads its input twice.
+    """
+    others = [F.first(c).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*others).select(*df.columns) if others else df.distinct()

@@ -33,11 +33,13 @@ def cut_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], start
     true (a state reset), identified by that row's last order column.
 
     Expects ``PLACE``. ``starts`` may look at earlier rows of the same place only:
-    not every reset has to be found, as long as each one found is real.
+    not every reset has to be found, as long as each one found is real. Keys are
+    read from ``PLACE`` afterwards, so they are not shuffled beside it.
     """
     marked = df.withColumn("__start", F.when(starts, F.struct(*order)))
-    scanned = prefix_scan(marked, list(order), [Scan(name, "max", "__start")], keys=list(keys)).drop("__start", PLACE)
-    return scanned.withColumn(name, F.coalesce(F.col(name)[list(order)[-1]], F.lit(FIRST_PIECE)))
+    scanned = prefix_scan(marked.drop(*keys), list(order), [Scan(name, "max", "__start")], keys=list(keys))
+    found = {name: F.coalesce(F.col(name)[list(order)[-1]], F.lit(FIRST_PIECE))}
+    return scanned.withColumns({k: F.col(PLACE)[k] for k in keys} | found).drop("__start", PLACE)
 
 
 def _fold_partitions(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], step,

@@ -7,21 +7,26 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.dedupe import drop_copies
 from eventide.operators.scan import Scan, prefix_scan
-from eventide.operators.stateful import quota_per_key
+from eventide.operators.stateful import quota_per_key, rising_alerts
 from eventide.operators.windows import STRETCH, sessions, sliding_range_counts
 from eventide.plans import codes, sensors
 
 
-def shuffles(df) -> int:
-    """Shuffles on keys in the plan, those that Spark runs once and reads again counted once."""
+def physical_plan(df) -> str:
+    """The plan as Spark would run it without adaptive execution."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+        return df.select("*")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    return len(re.findall("- Exchange hashpartitioning", plan))
+
+
+def shuffles(df) -> int:
+    """Shuffles on keys in the plan, those that Spark runs once and reads again counted once."""
+    return len(re.findall("- Exchange hashpartitioning", physical_plan(df)))
 
 
 def test_scan_over_many_blocks_with_null_keys_and_values(spark):
@@ -110,3 +115,39 @@ def test_sliding_minimum_copies_readings_after_the_last_shuffle(spark, tmp_path)
            for r in found.withColumn("w", (F.unix_micros("window_start") / 10_000).cast("long")).collect()]
     assert dict(got) == want and len(got) == len(want)
     assert shuffles(found) == 2
+
+
+def test_rising_alerts_shuffle_their_readings_once_for_both_passes_of_the_scan(spark, sf0001):
+    found = sensors.sensor_rising_alerts(spark, sf0001)
+    assert physical_plan(found).count("FileScan") == 1 and shuffles(found) <= 5
+
+
+def test_rising_alerts_over_many_blocks_with_null_sensors_and_copies(spark):
+    draw = random.Random(5)
+    start = 1_704_067_200_000_000
+    rows = [(i * 150_000, draw.choice([None, "a", "b"]), start + i * 2_000_000, float(draw.randint(0, 9))) for i in range(300)]
+    frame = spark.createDataFrame([*rows, *rows[::7]], "seq long, sensor string, us long, value double") \
+        .withColumn("clock", F.timestamp_micros("us"))
+    state, want = {}, []
+    for _, sensor, clock, value in rows:
+        last, timer = state.get(sensor, (None, None))
+        if timer is not None and timer <= clock:
+            want.append((sensor, timer))
+            timer = None
+        if last is None or value > last and timer is None:
+            timer = clock + 5_000_000
+        elif value < last:
+            timer = None
+        state[sensor] = value, timer
+    want += [(sensor, timer) for sensor, (_, timer) in state.items() if timer is not None]
+    found = rising_alerts(drop_copies(frame, ["seq"]), "sensor", "seq", "clock", "value")
+    got = [tuple(r) for r in found.select("sensor_id", F.unix_micros("alert_ts")).collect()]
+    assert len(want) > 20 and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_one_row_for_each_key_also_if_it_is_null(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "x"), (None, "x"), (2, "y")], "k int, v string")
+    want = [(1, None), (2, "y"), (None, "x")]
+    for keys in (["k"], ["k", "v"]):
+        found = drop_copies(rows, keys)
+        assert found.columns == ["k", "v"] and sorted(map(tuple, found.collect()), key=repr) == want
