click_session_funnel: clicks are shuffled once for both passes of the scan

Symptom: click_session_funnel shuffled 243 MB for 33 MB of clicks and scanned the table twice.
Evidence: the scan that cuts users at long gaps reads its input twice, and only one pass needed the behavior column, so Spark removed copies and shuffled the clicks again for the other.
Fix: actions of one user with equal time and number are also ordered by their step, which makes their order certain and lets both passes read the same shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 563 s, shuffle 2.50 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 338 -> 336 MB; at 6 GB of input CPU 2915 -> 2309 s, shuffle 15.22 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.15 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 603 -> 641 s, shuffle 2.37 -> 1.37 GB, spill 0.04 -> 0.03 GB, read 0.37 -> 0.19 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 571 -> 537 MB.

@@ -22,15 +22,17 @@ def visits_with_progress(actions: DataFrame, user: str, at: str, order: str, act
     """``user, first, last, n, reached``: one row per visit; ``reached`` counts the ``steps`` that it holds in order.
 
     A visit ends where the user's next action is more than ``gap`` later. Actions are
-    ordered by ``at``, an integer, then by ``order``. Other actions may lie between steps.
+    ordered by ``at``, an integer, then by ``order``; if both are equal, earlier steps
+    come first. Other actions may lie between steps.
     """
     rows = actions.select(F.col(user).alias("user"), F.col(at).alias("at"), F.col(order).alias("order"),
                           F.array_position(F.array(*map(F.lit, steps)), F.col(action)).cast("int").alias("step"))
     placed = with_place(rows, ["user"], F.floor(F.col("at") / block_width))
-    since = F.col("at") - F.lag("at").over(Window.partitionBy(PLACE).orderBy("at", "order"))
+    # Ordered by the step too, both passes of the scan read the same columns, so Spark shuffles the actions once for both.
+    since = F.col("at") - F.lag("at").over(Window.partitionBy(PLACE).orderBy("at", "order", "step"))
     pieces = cut_segments(placed, ["user"], ["at", "order"], since > gap)
     ordered = pieces.select("user", "segment", "at", "order", "step").repartition("user", "segment") \
-        .sortWithinPartitions("user", "segment", "at", "order")
+        .sortWithinPartitions("user", "segment", "at", "order", "step")
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece, first, last, n, reached = None, 0, 0, 0, 0

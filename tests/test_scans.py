@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from eventide.operators.dedupe import drop_copies
 from eventide.operators.scan import Scan, prefix_scan
 from eventide.operators.stateful import quota_per_key, rising_alerts
+from eventide.operators.visits import visits_with_progress
 from eventide.operators.windows import STRETCH, sessions, sliding_range_counts
-from eventide.plans import codes, sensors
+from eventide.plans import clickstream, codes, sensors
 
 
 def physical_plan(df) -> str:
@@ -117,8 +118,9 @@ def test_sliding_minimum_copies_readings_after_the_last_shuffle(spark, tmp_path)
     assert shuffles(found) == 2
 
 
-def test_rising_alerts_shuffle_their_readings_once_for_both_passes_of_the_scan(spark, sf0001):
-    found = sensors.sensor_rising_alerts(spark, sf0001)
+@pytest.mark.parametrize("job", [sensors.sensor_rising_alerts, clickstream.click_session_funnel])
+def test_both_passes_of_a_scan_read_the_same_shuffles(spark, sf0001, job):
+    found = job(spark, sf0001)
     assert physical_plan(found).count("FileScan") == 1 and shuffles(found) <= 5
 
 
@@ -151,3 +153,29 @@ def test_one_row_for_each_key_also_if_it_is_null(spark):
     for keys in (["k"], ["k", "v"]):
         found = drop_copies(rows, keys)
         assert found.columns == ["k", "v"] and sorted(map(tuple, found.collect()), key=repr) == want
+
+
+@pytest.mark.parametrize("width", [1, 40, 10_000])
+def test_visits_go_on_across_blocks(spark, width):
+    draw = random.Random(6)
+    steps = ["pv", "cart", "buy"]
+    rows = [(i, draw.choice([None, 1, 2]), draw.randint(0, 2_000), draw.choice([*steps, "fav", None])) for i in range(400)]
+    frame = spark.createDataFrame([*rows, *rows[::9]], "no long, user long, at long, action string")
+    want = []
+    for user in (None, 1, 2):
+        last = None
+        for at, _, action in sorted(((at, no, action) for no, u, at, action in rows if u == user), key=lambda r: r[:2]):
+            if last is None or at - last > 15:
+                want.append([user, at, at, 0, 0])
+            visit, last = want[-1], at
+            visit[2:4] = at, visit[3] + 1
+            if visit[4] < 3 and action == steps[visit[4]]:
+                visit[4] += 1
+    found = visits_with_progress(drop_copies(frame, ["no"]), "user", "at", "no", "action", steps, 15, width)
+    assert sorted(map(repr, map(list, found.collect()))) == sorted(map(repr, want))
+
+
+def test_equal_places_in_a_visit_are_taken_in_the_order_of_the_steps(spark):
+    rows = spark.createDataFrame([(1, 5, 0, a) for a in ("buy", "cart", None, "pv")], "user long, at long, no long, action string")
+    found = visits_with_progress(rows, "user", "at", "no", "action", ["pv", "cart", "buy"], 15)
+    assert list(map(tuple, found.collect())) == [(1, 5, 5, 4, 3)]
